@@ -13,9 +13,8 @@ from kestrel.sources import read_table
 _IGN = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{2018}\x{2019}\x{2024}\x{2027}]"
 _CASED = r"[\p{Lu}\p{Ll}\p{Lt}]"
 _NOT_CASED_OR_IGN = r"[^\p{Lu}\p{Ll}\p{Lt}\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{2018}\x{2019}\x{2024}\x{2027}]"
-_LOWER = (
-    f"lower(regexp_replace(value, '({_CASED}{_IGN}*)Σ({_IGN}*)({_NOT_CASED_OR_IGN}|$)', '\\1ς\\2\\3', 'g'))"
-)
+_SIGMA_RULE = f"({_CASED}{_IGN}*)Σ({_IGN}*)({_NOT_CASED_OR_IGN}|$)".replace("'", "''")
+_LOWER = f"lower(regexp_replace(value, '{_SIGMA_RULE}', '\\1ς\\2\\3', 'g'))"
 
 WORD_COUNT_SQL = f"""
 SELECT token, regexp_replace(token, '[^\\x00-\\x7F]', '', 'g') AS word, count(*) AS n
