@@ -1,0 +1,71 @@
+"""A batch-committed table: the sink behind every streaming job here.
+
+Each micro-batch ``b`` writes its rows (tagged with ``batch_id``) into a fresh data
+folder, then commits a one-row reference ``refs/batch=<b>-<id>/`` naming that folder.
+A batch whose reference is committed is skipped when the stream replays it after a
+restart, so every batch lands exactly once; an attempt that died before committing
+leaves only an unreferenced folder, which readers never see.
+
+Readers take the union of committed batches. For keyed update streams the current
+table is the newest row per key.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from kestrel.operators.fs import glob_paths
+
+REF_SCHEMA = "batch_id bigint, path string, info string"
+
+
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return bool(glob_paths(spark, f"{table}/refs/batch={batch_id:010d}-*/_SUCCESS"))
+
+
+def commit_batch(df: DataFrame, table: str, batch_id: int, info: str = "") -> bool:
+    """Write one micro-batch; returns False when it was already committed."""
+    spark = df.sparkSession
+    if batch_committed(spark, table, batch_id):
+        return False
+    attempt = uuid.uuid4().hex[:8]
+    data = f"{table}/data/batch={batch_id:010d}-{attempt}"
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(data)
+    ref = spark.createDataFrame([(batch_id, data, info)], REF_SCHEMA)
+    ref.coalesce(1).write.parquet(f"{table}/refs/batch={batch_id:010d}-{attempt}")
+    return True
+
+
+def committed_refs(spark: SparkSession, table: str) -> list[dict]:
+    """One committed reference per batch, in batch order."""
+    done = [p[: -len("/_SUCCESS")] for p in glob_paths(spark, f"{table}/refs/batch=*/_SUCCESS")]
+    if not done:
+        return []
+    rows = spark.read.schema(REF_SCHEMA).parquet(*done).collect()
+    by_batch: dict[int, dict] = {}
+    for r in sorted(rows, key=lambda r: (r["batch_id"], r["path"])):
+        by_batch.setdefault(r["batch_id"], r.asDict())
+    return [by_batch[b] for b in sorted(by_batch)]
+
+
+def read_batches(
+    spark: SparkSession, table: str, schema: str | T.StructType, before: int | None = None
+) -> DataFrame:
+    """All committed rows (optionally only of batches before ``before``)."""
+    refs = [r for r in committed_refs(spark, table) if before is None or r["batch_id"] < before]
+    if isinstance(schema, str):
+        full = f"{schema}, batch_id bigint"
+    else:
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not refs:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*[r["path"] for r in refs])
+
+
+def latest_by_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The newest committed row per key, by batch."""
+    newest = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_new")
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values])
