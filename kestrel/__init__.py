@@ -2,7 +2,7 @@
 
 Sub-packages:
 
-* ``sources``   – declared-schema readers, the raw rating-line parser and writers.
+* ``sources``   – declared-schema table readers, text-file readers, the raw rating-line parser.
 * ``functions`` – column expressions (tokenisers, name cleaning, unit conversion, keyed hashing).
 * ``operators`` – table-level operators from DataFrame to DataFrame.
 * ``plans``     – end-to-end jobs over a folder of tables, one per published query.
