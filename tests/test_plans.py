@@ -43,3 +43,12 @@ def test_filters_and_columns_reach_the_scan(spark, root):
 
 def test_top_k_is_bounded(spark, root):
     assert "TakeOrderedAndProject" in plan(ratings.top_items(spark, root))
+
+
+def test_whole_table_work_never_moves_to_one_task(spark, root):
+    r = read_table(spark, root, "ratings")
+    sims = sim.item_similarity(r)
+    for df in (sims, sim.similar_items_all(sims, 0.5, 1), sim.co_rating_pairs(r),
+               text.word_count_better(spark, root), graph.vertex_degrees(spark, root)):
+        p = plan(df)
+        assert "SinglePartition" not in p and "CartesianProduct" not in p
