@@ -1,7 +1,8 @@
 """A batch-committed table: the sink behind every streaming job here.
 
 Each micro-batch ``b`` writes its rows (tagged with ``batch_id``) into a fresh data
-folder, then commits a one-row reference ``refs/batch=<b>-<id>/`` naming that folder.
+folder, then commits a record ``refs/batch=<b>.json`` naming that folder (written by the
+driver under a temporary name and renamed into place, so it is absent or complete).
 A batch whose reference is committed is skipped when the stream replays it after a
 restart, so every batch lands exactly once; an attempt that died before committing
 leaves only an unreferenced folder, which readers never see.
@@ -17,13 +18,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from kestrel.operators.fs import glob_paths
+from kestrel.operators.fs import glob_paths, path_exists, read_record, write_record
 
-REF_SCHEMA = "batch_id bigint, path string, info string"
+
+def _ref(table: str, batch_id: int) -> str:
+    return f"{table}/refs/batch={batch_id:010d}.json"
 
 
 def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return bool(glob_paths(spark, f"{table}/refs/batch={batch_id:010d}-*/_SUCCESS"))
+    return path_exists(spark, _ref(table, batch_id))
 
 
 def commit_batch(df: DataFrame, table: str, batch_id: int, info: str = "") -> bool:
@@ -31,24 +34,15 @@ def commit_batch(df: DataFrame, table: str, batch_id: int, info: str = "") -> bo
     spark = df.sparkSession
     if batch_committed(spark, table, batch_id):
         return False
-    attempt = uuid.uuid4().hex[:8]
-    data = f"{table}/data/batch={batch_id:010d}-{attempt}"
+    data = f"{table}/data/batch={batch_id:010d}-{uuid.uuid4().hex[:8]}"
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(data)
-    ref = spark.createDataFrame([(batch_id, data, info)], REF_SCHEMA)
-    ref.coalesce(1).write.parquet(f"{table}/refs/batch={batch_id:010d}-{attempt}")
-    return True
+    return write_record(spark, _ref(table, batch_id), {"batch_id": batch_id, "path": data, "info": info})
 
 
 def committed_refs(spark: SparkSession, table: str) -> list[dict]:
     """One committed reference per batch, in batch order."""
-    done = [p[: -len("/_SUCCESS")] for p in glob_paths(spark, f"{table}/refs/batch=*/_SUCCESS")]
-    if not done:
-        return []
-    rows = spark.read.schema(REF_SCHEMA).parquet(*done).collect()
-    by_batch: dict[int, dict] = {}
-    for r in sorted(rows, key=lambda r: (r["batch_id"], r["path"])):
-        by_batch.setdefault(r["batch_id"], r.asDict())
-    return [by_batch[b] for b in sorted(by_batch)]
+    refs = [read_record(spark, p) for p in glob_paths(spark, f"{table}/refs/batch=*.json")]
+    return sorted((r for r in refs if r is not None), key=lambda r: r["batch_id"])
 
 
 def read_batches(
@@ -61,7 +55,7 @@ def read_batches(
     else:
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not refs:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full)
     return spark.read.schema(full).parquet(*[r["path"] for r in refs])
 
 
