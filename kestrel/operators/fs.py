@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> bool:
     """Commit ``record`` as JSON at ``path``; False if a record was already there.
 
