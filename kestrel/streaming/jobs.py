@@ -21,6 +21,7 @@ from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahren
 from kestrel.functions.text import ascii_only, word_tokens
 from kestrel.operators.fs import is_file
 from kestrel.operators.similarity import cosine, user_item_stats
+from kestrel.operators.skew import pairs_across
 from kestrel.session import fresh_work_dir
 from kestrel.sources.rating_lines import good_ratings, parse_rating_lines, rejected_lines
 from kestrel.sources.schemas import SCHEMAS
@@ -184,18 +185,18 @@ _PAIRS = "item_a bigint, item_b bigint, support bigint, sxy double, sxx double,
 
 
 def _pair_deltas(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Bilinear co-rating sums of left rows (item_a) with right rows (item_b > item_a)."""
-    a = left.select("user_id", F.col("item_id").alias("item_a"),
-                    F.col("c").alias("ca"), F.col("s").alias("sa"), F.col("q").alias("qa"))
-    b = right.select(F.col("user_id").alias("ub"), F.col("item_id").alias("item_b"),
-                     F.col("c").alias("cb"), F.col("s").alias("sb"), F.col("q").alias("qb"))
-    j = a.join(b, (a["user_id"] == b["ub"]) & (a["item_a"] < b["item_b"]))
-    return j.select(
-        "item_a", "item_b",
-        (F.col("ca") * F.col("cb")).alias("support"),
-        (F.col("sa") * F.col("sb")).alias("sxy"),
-        (F.col("qa") * F.col("cb")).alias("sxx"),
-        (F.col("ca") * F.col("qb")).alias("syy"),
+    """Bilinear co-rating sums of left rows (item_a) with right rows (item_b > item_a).
+
+    The pairs are formed per user in hash blocks, so a user with many rows in the batch
+    or in the state is spread over many tasks.
+    """
+    pairs = pairs_across(left, right, "user_id", "item_id", ["c", "s", "q"])
+    return pairs.select(
+        F.col("item_id_a").alias("item_a"), F.col("item_id_b").alias("item_b"),
+        (F.col("c_a") * F.col("c_b")).alias("support"),
+        (F.col("s_a") * F.col("s_b")).alias("sxy"),
+        (F.col("q_a") * F.col("c_b")).alias("sxx"),
+        (F.col("c_a") * F.col("q_b")).alias("syy"),
     )
 
 
