@@ -51,3 +51,16 @@ def test_distance_law_along_edges(spark, scratch):
     for src, dst in rows(graph.adjacency_edges(adj)):
         if src in dist and dst in dist:
             assert dist[dst] <= dist[src] + 1
+
+
+def test_large_frontier_path_gives_the_same_search(spark, scratch, monkeypatch):
+    from kestrel.operators import bfs
+
+    adj = fixtures.graph(spark)
+    small = breadth_first_search(adj, 1, target=5, state_dir=f"{scratch}/small")
+    monkeypatch.setattr(bfs, "FRONTIER_BROADCAST_ROWS", 0)
+    large = breadth_first_search(adj, 1, target=5, state_dir=f"{scratch}/large")
+    assert large.rounds == [dict(r, level_path=large.rounds[i]["level_path"]) for i, r in enumerate(small.rounds)]
+    assert sorted(rows(large.distances())) == sorted(rows(small.distances()))
+    full = breadth_first_search(adj, 1, state_dir=f"{scratch}/full")
+    assert sorted(rows(full.level_stats())) == [(1, 1, 2), (2, 2, 5), (3, 1, 3), (4, 1, 0)]
