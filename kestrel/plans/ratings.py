@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import ratings as ops
 from kestrel.session import fresh_work_dir
 from kestrel.sources import read_table
-from kestrel.sources.rating_lines import load_rating_lines as write_parsed_lines
+from kestrel.sources.rating_lines import GOOD_SCHEMA, write_parsed_lines
 from kestrel.sources.rating_lines import parse_rating_lines, rejected_lines
 
 DEFAULT_USER = 1
@@ -127,13 +127,12 @@ def load_item_names(spark: SparkSession, root: str, out_path: str | None = None)
 def load_rating_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw rating lines into a ratings table and a quarantine table.
 
-    Returns the ratings table as written; the quarantine table is ``<out_dir>/quarantine``.
+    Both are written in one pass over the lines. Returns the ratings table as written;
+    the quarantine table is ``<out_dir>/kind=quarantine``.
     """
     out_dir = out_dir or fresh_work_dir(spark, "rating_lines")
-    good, _ = write_parsed_lines(
-        read_table(spark, root, "rating_lines"), f"{out_dir}/ratings", f"{out_dir}/quarantine"
-    )
-    return spark.read.parquet(good)
+    good, _ = write_parsed_lines(read_table(spark, root, "rating_lines"), out_dir)
+    return spark.read.schema(GOOD_SCHEMA).parquet(good)
 
 
 def rating_lines_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from kestrel.operators.fs import make_dirs
+
 REJECT_REASONS = ["blank", "too_few_fields", "not_numeric", "rating_out_of_range"]
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -76,9 +78,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
 
 
-def load_rating_lines(lines: DataFrame, ratings_path: str, quarantine_path: str) -> tuple[str, str]:
-    """Write good rows to a ratings table and bad lines to a quarantine table."""
+GOOD_SCHEMA = "file_name string, line_no bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp"
+REJECT_SCHEMA = "file_name string, line_no bigint, value string, reason string"
+
+
+def write_parsed_lines(lines: DataFrame, out_path: str) -> tuple[str, str]:
+    """Parse the lines once and write good rows and rejected lines in one pass.
+
+    The two tables are the partitions ``<out_path>/kind=ratings`` (good rows) and
+    ``<out_path>/kind=quarantine`` (rejected lines with their reason) of one write, so
+    the raw lines are read once. Columns that belong to the other table are NULL.
+    Returns the two folders; read them with :data:`GOOD_SCHEMA` and
+    :data:`REJECT_SCHEMA`.
+    """
     parsed = parse_rating_lines(lines)
-    good_ratings(parsed).write.parquet(ratings_path)
-    rejected_lines(parsed).write.parquet(quarantine_path)
-    return ratings_path, quarantine_path
+    bad = F.col("reason").isNotNull()
+    kind = F.when(bad, F.lit("quarantine")).otherwise(F.lit("ratings"))
+    only_good = [F.when(~bad, F.col(c)).alias(c) for c in ("user_id", "item_id", "rating", "rated_at")]
+    parsed.select(
+        kind.alias("kind"), "file_name", "line_no",
+        F.when(bad, F.col("value")).alias("value"), "reason", *only_good,
+    ).write.partitionBy("kind").parquet(out_path)
+    folders = f"{out_path}/kind=ratings", f"{out_path}/kind=quarantine"
+    for folder in folders:
+        make_dirs(lines.sparkSession, folder)
+    return folders

@@ -1,6 +1,13 @@
 import datetime as dt
 
-from kestrel.sources.rating_lines import good_ratings, parse_rating_lines, rejected_lines
+from kestrel.sources.rating_lines import (
+    GOOD_SCHEMA,
+    REJECT_SCHEMA,
+    good_ratings,
+    parse_rating_lines,
+    rejected_lines,
+    write_parsed_lines,
+)
 from tests.conftest import rows
 
 # Made-up raw lines covering each delimiter style and each kind of dirt.
@@ -45,3 +52,16 @@ def test_good_and_bad_lines_cover_input(spark):
 def test_rejects_keep_value_as_stored(spark):
     bad = {r["line_no"]: r["value"] for r in rejected_lines(parsed(spark)).collect()}
     assert bad[3] == "\r" and bad[13] == "   "
+
+
+def test_one_pass_write_splits_lines_into_both_tables(spark, scratch):
+    df = spark.createDataFrame([(f, i, v) for i, (f, v) in enumerate(LINES)], "file_name string, line_no long, value string")
+    good_path, bad_path = write_parsed_lines(df, f"{scratch}/lines")
+    good = spark.read.schema(GOOD_SCHEMA).parquet(good_path)
+    bad = spark.read.schema(REJECT_SCHEMA).parquet(bad_path)
+    p = parsed(spark)
+    assert sorted(rows(good), key=str) == sorted(rows(good_ratings(p)), key=str)
+    assert sorted(rows(bad), key=str) == sorted(rows(rejected_lines(p)), key=str)
+    clean = spark.createDataFrame([("a.data", 1, "1\t2\t5")], "file_name string, line_no long, value string")
+    _, none_bad = write_parsed_lines(clean, f"{scratch}/clean")
+    assert spark.read.schema(REJECT_SCHEMA).parquet(none_bad).count() == 0
