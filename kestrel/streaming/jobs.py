@@ -29,8 +29,11 @@ from kestrel.streaming.sinks import (
     batch_committed,
     commit_batch,
     committed_refs,
-    latest_by_key,
+    compact,
+    folded_rows,
+    newest_by_key,
     read_batches,
+    summed_by_key,
 )
 
 
@@ -84,7 +87,9 @@ def running_aggregate(
     table = f"{state_dir}/table"
     updates = stream.groupBy(*keys).agg(*aggs)
     _run(updates, state_dir, lambda df, b: commit_batch(df, table, b), "update")
-    current = latest_by_key(read_batches(spark, table, updates.schema), keys, values)
+    fold = newest_by_key(keys, values)
+    compact(spark, table, updates.schema, fold)
+    current = folded_rows(spark, table, updates.schema, fold)
     return finish(current) if finish else current
 
 
@@ -182,6 +187,8 @@ def rating_lines_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 _UI = "user_id bigint, item_id bigint, c bigint, s double, q double"
 _PAIRS = "item_a bigint, item_b bigint, support bigint, sxy double, sxx double, syy double"
+_ui_fold = summed_by_key(["user_id", "item_id"], ["c", "s", "q"])
+_pair_fold = summed_by_key(["item_a", "item_b"], ["support", "sxy", "sxx", "syy"])
 
 
 def _pair_deltas(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -218,12 +225,7 @@ def item_similarity(spark: SparkSession, source: str, state_dir: str | None = No
             return
         delta = user_item_stats(batch).persist()
         users = delta.select("user_id").distinct()
-        old = (
-            read_batches(spark, ui_log, _UI, before=batch_id)
-            .join(users, "user_id", "left_semi")
-            .groupBy("user_id", "item_id")
-            .agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("q").alias("q"))
-        )
+        old = folded_rows(spark, ui_log, _UI, _ui_fold, before=batch_id).join(users, "user_id", "left_semi")
         full = (
             old.unionByName(delta)
             .groupBy("user_id", "item_id")
@@ -238,9 +240,9 @@ def item_similarity(spark: SparkSession, source: str, state_dir: str | None = No
         delta.unpersist()
 
     _run(s, state_dir, handle, "append")
-    totals = read_batches(spark, pair_log, _PAIRS).groupBy("item_a", "item_b").agg(
-        *[F.sum(c).alias(c) for c in ("support", "sxy", "sxx", "syy")]
-    )
+    compact(spark, ui_log, _UI, _ui_fold)
+    compact(spark, pair_log, _PAIRS, _pair_fold)
+    totals = folded_rows(spark, pair_log, _PAIRS, _pair_fold)
     return totals.select(
         "item_a", "item_b", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "support"
     )
@@ -249,6 +251,8 @@ def item_similarity(spark: SparkSession, source: str, state_dir: str | None = No
 # --- daily counts with a watermark ----------------------------------------------------
 
 DAY_SECONDS = 86400
+_COUNTS = "day bigint, item_id bigint, n bigint"
+_counts_fold = summed_by_key(["day", "item_id"], ["n"])
 
 
 def daily_item_counts(
@@ -299,9 +303,9 @@ def daily_item_counts(
             closing = F.col("day") + F.lit(DAY_SECONDS) <= F.lit(new_wm)
             if old_wm is not None:
                 closing = closing & (F.col("day") + F.lit(DAY_SECONDS) > F.lit(old_wm))
-            everything = read_batches(spark, counts_log, "day bigint, item_id bigint, n bigint", before=batch_id)
+            everything = folded_rows(spark, counts_log, _COUNTS, _counts_fold, before=batch_id)
             final = (
-                everything.drop("batch_id").unionByName(delta)
+                everything.unionByName(delta)
                 .filter(closing)
                 .groupBy("day", "item_id").agg(F.sum("n").alias("n"))
             )
@@ -310,9 +314,8 @@ def daily_item_counts(
         marks.unpersist()
 
     _run(s, state_dir, handle, "append")
-    totals = read_batches(spark, counts_log, "day bigint, item_id bigint, n bigint").groupBy(
-        "day", "item_id"
-    ).agg(F.sum("n").alias("n"))
+    compact(spark, counts_log, _COUNTS, _counts_fold)
+    totals = folded_rows(spark, counts_log, _COUNTS, _counts_fold)
     return totals.select(
         F.timestamp_seconds("day").alias("window_start"), "item_id", F.col("n").cast("long")
     )

@@ -8,13 +8,17 @@ restart, so every batch lands exactly once; an attempt that died before committi
 leaves only an unreferenced folder, which readers never see.
 
 Readers take the union of committed batches. For keyed update streams the current
-table is the newest row per key.
+table is the newest row per key; for additive streams it is the sum per key. So that
+reading stays proportional to the keys rather than to the stream's age, a table is
+compacted: once :data:`SNAPSHOT_AFTER_BATCHES` committed batches follow its newest
+snapshot, their folded rows are written as a new snapshot (with a commit record), and
+readers take the newest snapshot plus the batches after it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -45,18 +49,81 @@ def committed_refs(spark: SparkSession, table: str) -> list[dict]:
     return sorted((r for r in refs if r is not None), key=lambda r: r["batch_id"])
 
 
+def _with_batch(schema: str | T.StructType) -> str | T.StructType:
+    if isinstance(schema, str):
+        return f"{schema}, batch_id bigint"
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _read(spark: SparkSession, paths: list[str], schema: str | T.StructType) -> DataFrame:
+    full = _with_batch(schema)
+    if not paths:
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full)
+    return spark.read.schema(full).parquet(*paths)
+
+
 def read_batches(
     spark: SparkSession, table: str, schema: str | T.StructType, before: int | None = None
 ) -> DataFrame:
     """All committed rows (optionally only of batches before ``before``)."""
     refs = [r for r in committed_refs(spark, table) if before is None or r["batch_id"] < before]
-    if isinstance(schema, str):
-        full = f"{schema}, batch_id bigint"
-    else:
-        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not refs:
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full)
-    return spark.read.schema(full).parquet(*[r["path"] for r in refs])
+    return _read(spark, [r["path"] for r in refs], schema)
+
+
+# A table is compacted once this many committed batches follow its newest snapshot.
+SNAPSHOT_AFTER_BATCHES = 16
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def _snapshot(spark: SparkSession, table: str, before: int | None = None) -> dict | None:
+    records = [read_record(spark, p) for p in glob_paths(spark, f"{table}/snapshots/upto=*.json")]
+    usable = [r for r in records if r is not None and (before is None or r["upto"] < before)]
+    return max(usable, key=lambda r: r["upto"], default=None)
+
+
+def folded_rows(
+    spark: SparkSession, table: str, schema: str | T.StructType, fold: Fold, before: int | None = None
+) -> DataFrame:
+    """The committed rows (of batches before ``before``) folded: ``fold`` applied to the
+    newest snapshot plus the batches after it.
+
+    ``fold`` must give the same result on a snapshot plus later rows as on all rows:
+    the newest row per key (rows carry ``batch_id``) or a sum per key.
+    """
+    snap = _snapshot(spark, table, before)
+    refs = [
+        r for r in committed_refs(spark, table)
+        if (before is None or r["batch_id"] < before) and (snap is None or r["batch_id"] > snap["upto"])
+    ]
+    paths = ([snap["path"]] if snap else []) + [r["path"] for r in refs]
+    return fold(_read(spark, paths, schema))
+
+
+def compact(
+    spark: SparkSession, table: str, schema: str | T.StructType, fold: Fold,
+    min_batches: int | None = None,
+) -> bool:
+    """Write a snapshot once enough committed batches follow the newest one."""
+    snap = _snapshot(spark, table)
+    refs = [r for r in committed_refs(spark, table) if snap is None or r["batch_id"] > snap["upto"]]
+    if not refs or len(refs) < (min_batches or SNAPSHOT_AFTER_BATCHES):
+        return False
+    upto = refs[-1]["batch_id"]
+    rows = folded_rows(spark, table, schema, fold, before=upto + 1)
+    path = f"{table}/snapshots/data-{upto:010d}-{uuid.uuid4().hex[:8]}"
+    rows.withColumn("batch_id", F.lit(upto).cast("long")).write.parquet(path)
+    return write_record(spark, f"{table}/snapshots/upto={upto:010d}.json", {"upto": upto, "path": path})
+
+
+def summed_by_key(keys: Sequence[str], values: Sequence[str]) -> Fold:
+    """A fold that sums ``values`` per key."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def newest_by_key(keys: Sequence[str], values: Sequence[str]) -> Fold:
+    """A fold that keeps the newest row per key, by batch."""
+    return lambda rows: latest_by_key(rows, keys, values)
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
