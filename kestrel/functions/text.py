@@ -30,8 +30,12 @@ FINAL_SIGMA_PATTERN = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORA
 
 
 def full_lower(col: Column) -> Column:
-    """Lower-case by full Unicode case mapping, including the final-sigma rule."""
-    return F.lower(F.regexp_replace(col, FINAL_SIGMA_PATTERN, "ς"))
+    """Lower-case by full Unicode case mapping, including the final-sigma rule.
+
+    The look-behind pattern runs only on strings that contain a capital sigma.
+    """
+    sigma = F.when(col.contains("Σ"), F.regexp_replace(col, FINAL_SIGMA_PATTERN, "ς")).otherwise(col)
+    return F.lower(sigma)
 
 
 def raw_tokens(col: Column) -> Column:
