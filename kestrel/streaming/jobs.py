@@ -21,7 +21,7 @@ from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahren
 from kestrel.functions.text import ascii_only, word_tokens
 from kestrel.operators.fs import is_file
 from kestrel.operators.similarity import cosine, user_item_stats
-from kestrel.operators.skew import pairs_across
+from kestrel.operators.skew import pairs_across, pairs_within_key
 from kestrel.session import fresh_work_dir
 from kestrel.sources.rating_lines import good_ratings, parse_rating_lines, rejected_lines
 from kestrel.sources.schemas import SCHEMAS
@@ -31,6 +31,7 @@ from kestrel.streaming.sinks import (
     committed_refs,
     compact,
     folded_rows,
+    has_state,
     newest_by_key,
     read_batches,
     summed_by_key,
@@ -191,13 +192,17 @@ _ui_fold = summed_by_key(["user_id", "item_id"], ["c", "s", "q"])
 _pair_fold = summed_by_key(["item_a", "item_b"], ["support", "sxy", "sxx", "syy"])
 
 
-def _pair_deltas(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Bilinear co-rating sums of left rows (item_a) with right rows (item_b > item_a).
+def _pair_deltas(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """Bilinear co-rating sums of left rows (item_a) with right rows (item_b > item_a);
+    without ``right``, of the pairs within ``left``.
 
     The pairs are formed per user in hash blocks, so a user with many rows in the batch
     or in the state is spread over many tasks.
     """
-    pairs = pairs_across(left, right, "user_id", "item_id", ["c", "s", "q"])
+    if right is None:
+        pairs = pairs_within_key(left, "user_id", "item_id", ["c", "s", "q"])
+    else:
+        pairs = pairs_across(left, right, "user_id", "item_id", ["c", "s", "q"])
     return pairs.select(
         F.col("item_id_a").alias("item_a"), F.col("item_id_b").alias("item_b"),
         (F.col("c_a") * F.col("c_b")).alias("support"),
@@ -224,14 +229,13 @@ def item_similarity(spark: SparkSession, source: str, state_dir: str | None = No
         if batch_committed(spark, pair_log, batch_id):
             return
         delta = user_item_stats(batch).persist()
-        users = delta.select("user_id").distinct()
-        old = folded_rows(spark, ui_log, _UI, _ui_fold, before=batch_id).join(users, "user_id", "left_semi")
-        full = (
-            old.unionByName(delta)
-            .groupBy("user_id", "item_id")
-            .agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("q").alias("q"))
-        )
-        pairs = _pair_deltas(delta, full).unionByName(_pair_deltas(old, delta))
+        if has_state(spark, ui_log, before=batch_id):
+            users = delta.select("user_id").distinct()
+            old = folded_rows(spark, ui_log, _UI, _ui_fold, before=batch_id).join(users, "user_id", "left_semi")
+            full = _ui_fold(old.unionByName(delta))
+            pairs = _pair_deltas(delta, full).unionByName(_pair_deltas(old, delta))
+        else:
+            pairs = _pair_deltas(delta)
         sums = pairs.groupBy("item_a", "item_b").agg(
             *[F.sum(c).alias(c) for c in ("support", "sxy", "sxx", "syy")]
         )

@@ -82,6 +82,13 @@ def _snapshot(spark: SparkSession, table: str, before: int | None = None) -> dic
     return max(usable, key=lambda r: r["upto"], default=None)
 
 
+def has_state(spark: SparkSession, table: str, before: int | None = None) -> bool:
+    """True when a snapshot or a committed batch (before ``before``) exists."""
+    if _snapshot(spark, table, before) is not None:
+        return True
+    return any(before is None or r["batch_id"] < before for r in committed_refs(spark, table))
+
+
 def folded_rows(
     spark: SparkSession, table: str, schema: str | T.StructType, fold: Fold, before: int | None = None
 ) -> DataFrame:
