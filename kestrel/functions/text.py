@@ -12,8 +12,9 @@ RAW_TOKEN_PATTERN = r"[^\p{Z}\t-\r\x{1C}-\x{1F}\x{85}]+"
 # A word token is a maximal run of Unicode letters (L), numbers (N) and underscores.
 WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
-# Characters that are not ASCII (code points above U+007F).
+# Characters that are not ASCII (code points above U+007F), and those that are.
 NON_ASCII_PATTERN = r"[^\x{00}-\x{7F}]"
+ASCII_CHAR_PATTERN = r"[\x{00}-\x{7F}]"
 
 # The Unicode replacement character, which stands for an undecodable byte.
 REPLACEMENT_CHAR = "�"
@@ -53,6 +54,11 @@ def ascii_only(col: Column) -> Column:
     return F.regexp_replace(col, NON_ASCII_PATTERN, "")
 
 
+def has_ascii(col: Column) -> Column:
+    """True when the string has at least one ASCII character (its ASCII form is not empty)."""
+    return col.rlike(ASCII_CHAR_PATTERN)
+
+
 def drop_replacement_chars(col: Column) -> Column:
     """The string with every U+FFFD replacement character deleted."""
     return F.replace(col, F.lit(REPLACEMENT_CHAR), F.lit(""))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from kestrel.functions.text import ascii_only, raw_tokens, word_tokens
+from kestrel.functions.text import ascii_only, has_ascii, raw_tokens, word_tokens
 
 
 def _count_tokens(lines: DataFrame, tokens: Column) -> DataFrame:
-    # Tokens whose ASCII form is empty are dropped before the shuffle; the word is a
-    # function of the token, so this equals dropping them after counting.
+    # Tokens whose ASCII form is empty (no ASCII character at all) are dropped before
+    # the shuffle; the word is a function of the token, so this equals dropping them
+    # after counting. The test stops at the first ASCII character.
     exploded = lines.select(F.explode(tokens).alias("token"))
-    kept = exploded.filter(ascii_only(F.col("token")) != F.lit(""))
+    kept = exploded.filter(has_ascii(F.col("token")))
     return (
         kept.groupBy("token")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahrenheit
-from kestrel.functions.text import ascii_only, word_tokens
+from kestrel.functions.text import ascii_only, has_ascii, word_tokens
 from kestrel.operators.fs import is_file
 from kestrel.operators.similarity import cosine, user_item_stats
 from kestrel.operators.skew import pairs_across, pairs_within_key
@@ -139,7 +139,7 @@ def word_count(spark: SparkSession, source: str, state_dir: str | None = None, *
     state_dir = state_dir or fresh_work_dir(spark, "stream_word_count")
     s = file_stream(spark, source, "book_lines", **opts)
     tokens = s.select(F.explode(word_tokens(F.col("value"))).alias("token")).filter(
-        ascii_only(F.col("token")) != F.lit("")
+        has_ascii(F.col("token"))
     )
     return running_aggregate(
         tokens, ["token"], [F.count(F.lit(1)).alias("n")], ["n"], state_dir,
