@@ -87,3 +87,18 @@ def test_keyed_hash_matches_definition(spark):
     got = {r[0]: r[1] for r in df.select("point_id", keyed_unit_hash(F.col("point_id"), 42)).collect()}
     for k, h in got.items():
         assert h == int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16) / 2**32
+
+
+def test_written_holdout_sets_cover_each_holdout(spark, scratch):
+    import glob
+
+    triples = [(u, i, 3.0) for u in (1, 2) for i in range(1, 26)]
+    labelled = splits.per_user_holdouts(fixtures.ratings(spark, triples))
+    written = splits.write_holdout_sets(labelled, scratch)
+    assert sorted(written) == ["ua.base", "ua.test", "ub.base", "ub.test"]
+
+    def lines(name):
+        return sum(1 for f in glob.glob(f"{written[name]}/part-*") for _ in open(f))
+
+    assert lines("ua.test") == lines("ub.test") == 20
+    assert lines("ua.test") + lines("ua.base") == lines("ub.test") + lines("ub.base") == len(triples)
