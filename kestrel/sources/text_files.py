@@ -9,8 +9,8 @@ Line numbers come without a global sort. The scan tags each line with its file,
 start of its file split and ``monotonically_increasing_id()``; within one split the id
 grows by one per line. One small aggregate (a row per file split) gives each split's
 first id and line count; a running sum over that small table gives each split's first
-line number, joined back to the lines (broadcast by adaptive execution when the split
-table is small). ``line_no`` is 1-based and counts lines across all files read, in
+line number, joined back to the lines. The split table is counted and broadcast when it
+has at most :data:`SPLITS_BROADCAST_ROWS` rows, so the lines are not shuffled. ``line_no`` is 1-based and counts lines across all files read, in
 file-path order, so it is unique over the read and orders the lines of each file.
 
 Fields are cast with ANSI casts: a malformed field fails the query that reads it, and
@@ -38,6 +38,10 @@ PIPE_CATALOGUE_GENRES = [
 # Fields of one line, by the separators the formats use.
 WHITESPACE = "whitespace"
 
+# A split table (one row per file split) with at most this many rows is broadcast to
+# the lines; a million splits cover over 100 TB of text at 128 MB per split.
+SPLITS_BROADCAST_ROWS = 1_000_000
+
 
 def _tagged_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else list(path)
@@ -69,6 +73,9 @@ def _numbered(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         *split_key, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
+    starts = starts.persist()
+    if starts.count() <= SPLITS_BROADCAST_ROWS:
+        starts = F.broadcast(starts)
     return lines.join(starts, split_key).select(
         "file_name", line_no.alias("line_no"), "value", "_modified"
     )

@@ -183,3 +183,12 @@ def test_ingest_writes_tables_every_job_can_read(spark, root, scratch):
     assert back.count() == adj.count()
     with pytest.raises(AnalysisException):
         read_table(spark, out, "people").count()
+
+
+def test_line_numbers_without_broadcasting_the_split_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tf, "SPLITS_BROADCAST_ROWS", 0)
+    os.makedirs(f"{scratch}/in")
+    write_bytes(f"{scratch}/in/a.txt", b"1 2\n3 4\n")
+    write_bytes(f"{scratch}/in/b.txt", b"5 6\n")
+    got = tf.read_adjacency(spark, f"{scratch}/in").orderBy("line_no").collect()
+    assert [(r.vertex_id, r.neighbors, r.line_no) for r in got] == [(1, [2], 1), (3, [4], 2), (5, [6], 3)]
