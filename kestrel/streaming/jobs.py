@@ -28,10 +28,10 @@ from kestrel.sources.schemas import SCHEMAS
 from kestrel.streaming.sinks import (
     batch_committed,
     commit_batch,
-    committed_refs,
     compact,
     folded_rows,
     has_state,
+    latest_ref,
     newest_by_key,
     read_batches,
     summed_by_key,
@@ -281,8 +281,10 @@ def daily_item_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, counts_log, batch_id):
             return
-        refs = [r for r in committed_refs(spark, counts_log) if r["batch_id"] < batch_id]
-        prev_max = max((int(r["info"]) for r in refs if r["info"]), default=None)
+        # Each committed batch records the running maximum of rated_at, so the newest
+        # earlier batch holds the maximum over all earlier batches.
+        last = latest_ref(spark, counts_log, before=batch_id)
+        prev_max = int(last["info"]) if last and last["info"] else None
         rows = batch.select("item_id", "loaded_at", F.unix_timestamp("rated_at").alias("t"))
         hours = rows.groupBy("loaded_at").agg(F.max("t").alias("m"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)

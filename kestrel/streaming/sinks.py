@@ -43,10 +43,34 @@ def commit_batch(df: DataFrame, table: str, batch_id: int, info: str = "") -> bo
     return write_record(spark, _ref(table, batch_id), {"batch_id": batch_id, "path": data, "info": info})
 
 
-def committed_refs(spark: SparkSession, table: str) -> list[dict]:
-    """One committed reference per batch, in batch order."""
-    refs = [read_record(spark, p) for p in glob_paths(spark, f"{table}/refs/batch=*.json")]
-    return sorted((r for r in refs if r is not None), key=lambda r: r["batch_id"])
+def _ref_ids(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """(batch_id, record path) of every committed batch, from the record names alone."""
+    found = []
+    for path in glob_paths(spark, f"{table}/refs/batch=*.json"):
+        stem = path.rsplit("/", 1)[1]
+        found.append((int(stem[len("batch="):-len(".json")]), path))
+    return sorted(found)
+
+
+def committed_refs(
+    spark: SparkSession, table: str, after: int | None = None, before: int | None = None
+) -> list[dict]:
+    """One committed reference per batch with ``after < batch_id < before``, in batch order.
+
+    Batches are chosen by their record names; only the chosen records are read.
+    """
+    chosen = [
+        p for b, p in _ref_ids(spark, table)
+        if (after is None or b > after) and (before is None or b < before)
+    ]
+    refs = [read_record(spark, p) for p in chosen]
+    return [r for r in refs if r is not None]
+
+
+def latest_ref(spark: SparkSession, table: str, before: int | None = None) -> dict | None:
+    """The committed reference of the newest batch before ``before``, if any."""
+    found = [(b, p) for b, p in _ref_ids(spark, table) if before is None or b < before]
+    return read_record(spark, max(found)[1]) if found else None
 
 
 def _with_batch(schema: str | T.StructType) -> str | T.StructType:
@@ -66,8 +90,7 @@ def read_batches(
     spark: SparkSession, table: str, schema: str | T.StructType, before: int | None = None
 ) -> DataFrame:
     """All committed rows (optionally only of batches before ``before``)."""
-    refs = [r for r in committed_refs(spark, table) if before is None or r["batch_id"] < before]
-    return _read(spark, [r["path"] for r in refs], schema)
+    return _read(spark, [r["path"] for r in committed_refs(spark, table, before=before)], schema)
 
 
 # A table is compacted once this many committed batches follow its newest snapshot.
@@ -86,7 +109,7 @@ def has_state(spark: SparkSession, table: str, before: int | None = None) -> boo
     """True when a snapshot or a committed batch (before ``before``) exists."""
     if _snapshot(spark, table, before) is not None:
         return True
-    return any(before is None or r["batch_id"] < before for r in committed_refs(spark, table))
+    return any(before is None or b < before for b, _ in _ref_ids(spark, table))
 
 
 def folded_rows(
@@ -99,10 +122,7 @@ def folded_rows(
     the newest row per key (rows carry ``batch_id``) or a sum per key.
     """
     snap = _snapshot(spark, table, before)
-    refs = [
-        r for r in committed_refs(spark, table)
-        if (before is None or r["batch_id"] < before) and (snap is None or r["batch_id"] > snap["upto"])
-    ]
+    refs = committed_refs(spark, table, after=snap["upto"] if snap else None, before=before)
     paths = ([snap["path"]] if snap else []) + [r["path"] for r in refs]
     return fold(_read(spark, paths, schema))
 
@@ -113,7 +133,7 @@ def compact(
 ) -> bool:
     """Write a snapshot once enough committed batches follow the newest one."""
     snap = _snapshot(spark, table)
-    refs = [r for r in committed_refs(spark, table) if snap is None or r["batch_id"] > snap["upto"]]
+    refs = committed_refs(spark, table, after=snap["upto"] if snap else None)
     if not refs or len(refs) < (min_batches or SNAPSHOT_AFTER_BATCHES):
         return False
     upto = refs[-1]["batch_id"]
