@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import line_dedup, ngram_join, packing, token_files
+from kestrel.llm import decontaminate, line_dedup, ngram_join, packing, quality, repetition, token_files
 from kestrel.session import fresh_work_dir
 from kestrel.sources.readers import table_path
 
@@ -50,3 +50,34 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of at least 0.9 of their three-word runs."""
     return ngram_join.similar_documents(table(spark, root, "documents"), words=3, percent=90)
+
+
+def self_repetition(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, repeated text and the verdict of the quality rules for every document."""
+    return repetition.repetition_rules(table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the number of changed words."""
+    return decontaminate.benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """The quarter of documents whose labels are kept for testing."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+# A document is accepted from this score on.
+ACCEPTED_SCORE = 0.7
+
+
+def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score and verdict for every document, learnt without the held-out quarter's labels."""
+    labels = table(spark, root, "labels").filter(~held_out(F.col("doc_id")))
+    scores = quality.quality_scores(table(spark, root, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"),
+    )
