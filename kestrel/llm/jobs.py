@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import decontaminate, line_dedup, ngram_join, packing, quality, repetition, token_files
+from kestrel.llm import decontaminate, html_text, line_dedup, ngram_join, packing, pii, quality, repetition, token_files
 from kestrel.session import fresh_work_dir
 from kestrel.sources.readers import table_path
 
@@ -81,3 +81,31 @@ def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"),
     )
+
+
+def visible_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text that a reader of each page sees, laid out as on the page."""
+    return html_text.extract_text(table(spark, root, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a hash of the pattern finds, and all spans."""
+    found = pii.personal_data(table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def place(span: Column) -> Column:
+        kinds = F.array(*[F.lit(kind) for kind in pii.KINDS])
+        return F.struct(F.array_position(kinds, span.kind).alias("order"), span.start.alias("start"), span.alias("span"))
+
+    together = F.transform(F.array_sort(F.transform(F.concat("base", "added"), place)), lambda s: s.span)
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(counted, pii.KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(together).alias("spans"),
+    )
