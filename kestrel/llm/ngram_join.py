@@ -105,11 +105,15 @@ def _wide_fragments(df: DataFrame, words: int) -> DataFrame:
     return df.mapInArrow(read, "set bigint, n bigint, fragment int, grams array<bigint>")
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _fragments_of(sets: DataFrame, docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The wide fragments of the ``wanted`` sets, read again from one text each."""
+    firsts = sets.join(wanted.distinct(), "set").select("first").distinct()
+    readable = docs.join(firsts, docs["id"] == F.col("first"), "left_semi")
+    return written(_wide_fragments(readable, words), "ngram_fragments").dropDuplicates(["set", "fragment"])
+
+
+def _alike(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is at least ``percent``, by summed partial overlaps."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("first")
-    readable = docs.join(wanted.distinct(), docs["id"] == F.col("first"), "left_semi")
-    parts = written(_wide_fragments(readable, words), "ngram_fragments").dropDuplicates(["set", "fragment"])
     left = parts.select(F.col("set").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
     right = parts.select(F.col("set").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
     overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
@@ -167,9 +171,10 @@ def similar_documents(
         return connected_components(links, "a", "b").toDF("set", "group")
 
     pairs = written(_near_members(members, "low").union(_near_members(members, "high")).distinct(), "ngram_pairs")
-    links = written(_alike(pairs, docs, sets, words, percent), "ngram_links")
+    parts = _fragments_of(sets, docs, members.select("set"), words)
+    links = written(_alike(pairs, parts, percent), "ngram_links")
     rest = written(_across_groups(members, groups(links)).join(pairs, ["a", "b"], "left_anti"), "ngram_pairs")
-    links = links.union(_alike(rest, docs, sets, words, percent))
+    links = links.union(_alike(rest, parts, percent))
     firsts = [sets.select(F.col("set").alias(end), F.col("first").alias(f"first_{end}")) for end in ("a", "b")]
     linked = links.join(firsts[0], "a").join(firsts[1], "b").select("first_a", "first_b")
     found = connected_components(linked, "first_a", "first_b").toDF("first", "component")
