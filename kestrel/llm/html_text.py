@@ -66,7 +66,7 @@ class Flow:
     def _add(self, text: str, indent: str) -> None:
         if text:
             if not self.parts:
-                self.parts.append(indent[: len(indent) - len(self.marker)] + self.marker)
+                self.parts.append(indent[:-2] + self.marker if self.marker else indent)
                 self.marker = ""
             self.parts.append(text)
 
