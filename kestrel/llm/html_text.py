@@ -111,12 +111,12 @@ class PageText(HTMLParser):
             self.unseen.append(len(self.open))
         if self.unseen:
             return
-        if tag in BLOCKS:
-            self._new_block(tag)
         if tag in ("ul", "ol"):
             start = given.get("start") or "1"
             self.items.append((int(start) if start.isdecimal() and len(start) < 10 else 1) if tag == "ol" else None)
-        elif tag == "li":
+        if tag in BLOCKS:
+            self._new_block(tag)
+        if tag == "li":
             self._mark_item()
         elif tag == "pre":
             self.pre += 1

@@ -6,8 +6,8 @@ the work is done fragment by fragment:
 * Candidates. Two sets within the threshold differ in at most ``d`` n-grams, so of more
   than ``d`` fragments at least one is equal in both. A set's fragments are hashed, and
   sets meet where such a hash is equal. The number of fragments follows the set's size;
-  of long texts the first 64 are used, as n-gram hashes fall into fragments at random:
-  every one of them then differs with a probability below 1e-14.
+  of long texts the first 40 are used, as n-gram hashes fall into fragments at random:
+  every one of them then differs with a probability below 1e-9.
 * Exact check. The overlap of two sets is counted in each of a few wide fragments
   separately and summed per pair.
 
@@ -29,7 +29,8 @@ from kestrel.llm.frames import field_type, slices, texts, written
 from kestrel.llm.words import lower_words, mixed, shingles
 from kestrel.operators.components import connected_components
 
-MOST_FRAGMENTS = 64
+MOST_FRAGMENTS = 40
+MARKED_BITS = 1 << 25
 WIDE_FRAGMENTS = 4
 _STEP = 1.5  # ratio of the sizes at the two ends of a size class
 
@@ -105,10 +106,24 @@ def _wide_fragments(df: DataFrame, words: int) -> DataFrame:
     return df.mapInArrow(read, "set bigint, n bigint, fragment int, grams array<bigint>")
 
 
+def _possibly_in(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose id may be in the one-column ``ids``: all that are, and few others.
+
+    The ids are marked in a bitmap of ``MARKED_BITS`` bits, whose size is that of the broadcast. So
+    no text is shuffled to find the wanted ones.
+    """
+    spot = F.pmod(F.xxhash64(F.col("id")), F.lit(MARKED_BITS)) + 1
+    marks = ids.toDF("id").select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket"))
+    bitmaps = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(spot) == F.col("bucket"))
+    return marked.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*df.columns)
+
+
 def _fragments_of(sets: DataFrame, docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The wide fragments of the ``wanted`` sets, read again from one text each."""
-    firsts = sets.join(wanted.distinct(), "set").select("first").distinct()
-    readable = docs.join(firsts, docs["id"] == F.col("first"), "left_semi")
+    readable = _possibly_in(docs, sets.join(wanted.distinct(), "set").select("first"))
     return written(_wide_fragments(readable, words), "ngram_fragments").dropDuplicates(["set", "fragment"])
 
 
