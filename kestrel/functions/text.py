@@ -19,25 +19,6 @@ ASCII_CHAR_PATTERN = r"[\x{00}-\x{7F}]"
 # The Unicode replacement character, which stands for an undecodable byte.
 REPLACEMENT_CHAR = "�"
 
-# Final sigma: a capital sigma lower-cases to final sigma (U+03C2) when a cased letter
-# precedes it and no cased letter follows it, skipping case-ignorable characters in
-# between. Case-ignorable here: nonspacing and enclosing marks (Mn, Me), format
-# characters (Cf), modifier letters and symbols (Lm, Sk), and the word-internal
-# punctuation apostrophe U+0027, full stop U+002E, colon U+003A, middle dot U+00B7,
-# quotation marks U+2018 and U+2019, one-dot leader U+2024 and hyphenation point U+2027.
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{2018}\x{2019}\x{2024}\x{2027}]"
-FINAL_SIGMA_PATTERN = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
-
-
-def full_lower(col: Column) -> Column:
-    """Lower-case by full Unicode case mapping, including the final-sigma rule.
-
-    The look-behind pattern runs only on strings that contain a capital sigma.
-    """
-    sigma = F.when(col.contains("Σ"), F.regexp_replace(col, FINAL_SIGMA_PATTERN, "ς")).otherwise(col)
-    return F.lower(sigma)
-
 
 def raw_tokens(col: Column) -> Column:
     """Array of whitespace-separated tokens, case and punctuation kept."""
@@ -46,7 +27,7 @@ def raw_tokens(col: Column) -> Column:
 
 def word_tokens(col: Column) -> Column:
     """Array of lower-cased word tokens (letters, numbers, underscore)."""
-    return F.regexp_extract_all(full_lower(col), F.lit(WORD_TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(col), F.lit(WORD_TOKEN_PATTERN), 0)
 
 
 def ascii_only(col: Column) -> Column:

@@ -77,7 +77,7 @@ def top_items(ratings: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
     lines = titles.join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
     names = item_names(lines, clean="ascii")
     return (
-        F.broadcast(top).join(names, "item_id", "left")
+        top.join(names, "item_id", "left")
         .select("item_id", "name", "n")
         .orderBy(F.desc("n"), F.asc("item_id"))
     )

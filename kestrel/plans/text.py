@@ -8,14 +8,8 @@ from kestrel.functions.text import RAW_TOKEN_PATTERN, WORD_TOKEN_PATTERN
 from kestrel.operators import approx, text
 from kestrel.sources import read_table
 
-# DuckDB has no look-around, so the final-sigma rule is applied by consuming the
-# character after the sigma; letters in categories Lu, Ll and Lt stand for cased letters.
-_IGN = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{2018}\x{2019}\x{2024}\x{2027}]"
-_CASED = r"[\p{Lu}\p{Ll}\p{Lt}]"
-_NOT_CASED_OR_IGN = r"[^\p{Lu}\p{Ll}\p{Lt}\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{2018}\x{2019}\x{2024}\x{2027}]"
-_SIGMA_RULE = f"({_CASED}{_IGN}*)Σ({_IGN}*)({_NOT_CASED_OR_IGN}|$)".replace("'", "''")
-_LOWER = f"lower(regexp_replace(value, '{_SIGMA_RULE}', '\\1ς\\2\\3', 'g'))"
-
+# ``unicode_lower`` stands for lower-casing by full Unicode case mapping, which DuckDB's own
+# ``lower`` is not: register such a function before running these statements.
 WORD_COUNT_SQL = f"""
 SELECT token, regexp_replace(token, '[^\\x00-\\x7F]', '', 'g') AS word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(value, '{RAW_TOKEN_PATTERN}')) AS token FROM book_lines)
@@ -25,7 +19,7 @@ GROUP BY token
 
 WORD_COUNT_BETTER_SQL = f"""
 SELECT token, regexp_replace(token, '[^\\x00-\\x7F]', '', 'g') AS word, count(*) AS n
-FROM (SELECT unnest(regexp_extract_all({_LOWER}, '{WORD_TOKEN_PATTERN}')) AS token FROM book_lines)
+FROM (SELECT unnest(regexp_extract_all(unicode_lower(value), '{WORD_TOKEN_PATTERN}')) AS token FROM book_lines)
 WHERE regexp_replace(token, '[^\\x00-\\x7F]', '', 'g') <> ''
 GROUP BY token
 """

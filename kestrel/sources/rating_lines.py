@@ -17,7 +17,7 @@ Parsing is a projection over the scan: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.operators.fs import make_dirs
 
@@ -27,6 +27,16 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# Seconds from the epoch that a timestamp, counted in microseconds, can hold.
+MOST_SECONDS = (2**63 - 1) // 1_000_000
+
+
+def epoch_time(text: Column) -> Column:
+    """The time of a number of epoch seconds; NULL when it is beyond what a timestamp holds."""
+    seconds = text.try_cast("long")
+    return F.when(seconds.between(-MOST_SECONDS, MOST_SECONDS), F.timestamp_seconds(seconds))
+
+
 def _fields(file_name, value):
     line = F.regexp_replace(value, r"\r\z", "")
     txt = F.regexp_replace(line, r"^ +", "")
@@ -64,7 +74,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         f1.try_cast("long").alias("user_id"),
         f2.try_cast("long").alias("item_id"),
         rating.alias("rating"),
-        F.timestamp_seconds(f4.try_cast("long")).alias("rated_at"),
+        epoch_time(f4).alias("rated_at"),
     )
 
 

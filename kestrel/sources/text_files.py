@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kestrel.functions.text import RAW_TOKEN_PATTERN, drop_replacement_chars
 from kestrel.sources.readers import table_path
+from kestrel.sources.rating_lines import epoch_time
 from kestrel.sources.schemas import SCHEMAS
 
 # Genre names of the pipe-separated item catalogue, in the order of its 19 genre flags.
@@ -122,7 +123,7 @@ def read_ratings(spark: SparkSession, path: str | Sequence[str], sep: str = WHIT
         F.trim(F.get(f, 0)).cast("long").alias("user_id"),
         F.trim(F.get(f, 1)).cast("long").alias("item_id"),
         F.trim(F.get(f, 2)).cast("double").alias("rating"),
-        F.timestamp_seconds(F.trim(F.get(f, 3)).cast("long")).alias("rated_at"),
+        epoch_time(F.trim(F.get(f, 3))).alias("rated_at"),
         F.col("_modified").alias("loaded_at"),
     )
 

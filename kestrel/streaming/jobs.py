@@ -12,6 +12,7 @@ emits the keys it changed with their new totals.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -268,8 +269,9 @@ def daily_item_counts(
     watermark before a delivery is the greatest rated_at of all earlier deliveries minus
     ``delay_days``; a row whose day window ends at or before it is dropped. A micro-batch
     may hold many deliveries: their watermarks come from a running maximum over the
-    batch's distinct load hours (one row per hour), continued from the previous batch's
-    maximum, so the result does not depend on how deliveries are grouped into batches.
+    batch's distinct load hours (one row per hour), continued from the batches before.
+    A delivery may also span micro-batches: the maximum of the newest load hour is kept
+    apart from that of earlier hours, so the result does not depend on the batching.
     A window is emitted to ``<state_dir>/emitted`` once the watermark passes its end.
     Returns every window with a kept row: emitted ones and those still open.
     """
@@ -281,16 +283,16 @@ def daily_item_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, counts_log, batch_id):
             return
-        # Each committed batch records the running maximum of rated_at, so the newest
-        # earlier batch holds the maximum over all earlier batches.
+        # Each committed batch records the newest load hour so far, the greatest rated_at in it
+        # and the greatest in all hours before it.
         last = latest_ref(spark, counts_log, before=batch_id)
-        prev_max = int(last["info"]) if last and last["info"] else None
+        old_hour, old_in, old_before = json.loads(last["info"]) if last and last["info"] else (None, None, None)
         rows = batch.select("item_id", "loaded_at", F.unix_timestamp("rated_at").alias("t"))
         hours = rows.groupBy("loaded_at").agg(F.max("t").alias("m"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("m").over(earlier)
-        if prev_max is not None:
-            seen = F.greatest(seen, F.lit(prev_max))
+        hour = F.unix_timestamp("loaded_at")
+        known_in = F.when(hour > F.lit(old_hour).cast("long"), F.lit(old_in).cast("long"))
+        seen = F.greatest(F.max("m").over(earlier), known_in, F.lit(old_before).cast("long"))
         marks = hours.select("loaded_at", (seen - F.lit(delay)).alias("wm"), "m").persist()
         day = F.floor(F.col("t") / DAY_SECONDS) * DAY_SECONDS
         kept = (
@@ -300,11 +302,15 @@ def daily_item_counts(
             .filter(F.col("wm").isNull() | (F.col("day") + F.lit(DAY_SECONDS) > F.col("wm")))
         )
         delta = kept.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("n"))
-        batch_max = marks.agg(F.max("m")).first()[0]
-        known = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        old_wm = None if prev_max is None else prev_max - delay
-        new_wm = None if new_max is None else new_max - delay
+        newest = marks.agg(F.max(F.struct(hour.alias("hour"), "m", "wm"))).first()[0]
+        new_hour, new_in, new_before = old_hour, old_in, old_before
+        if newest is not None and (old_hour is None or newest.hour >= old_hour):
+            maxima = [newest.m, old_in if newest.hour == old_hour else None]
+            new_hour, new_in = newest.hour, max((m for m in maxima if m is not None), default=None)
+            new_before = None if newest.wm is None else newest.wm + delay
+        # Rows of the newest hour may still arrive, so windows close by the hours before it.
+        old_wm = None if old_before is None else old_before - delay
+        new_wm = None if new_before is None else new_before - delay
         if new_wm is not None and (old_wm is None or new_wm > old_wm):
             closing = F.col("day") + F.lit(DAY_SECONDS) <= F.lit(new_wm)
             if old_wm is not None:
@@ -316,7 +322,7 @@ def daily_item_counts(
                 .groupBy("day", "item_id").agg(F.sum("n").alias("n"))
             )
             commit_batch(final, emitted_log, batch_id)
-        commit_batch(delta, counts_log, batch_id, info="" if new_max is None else str(new_max))
+        commit_batch(delta, counts_log, batch_id, info=json.dumps([new_hour, new_in, new_before]))
         marks.unpersist()
 
     _run(s, state_dir, handle, "append")

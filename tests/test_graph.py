@@ -1,5 +1,8 @@
+import pytest
+
 from kestrel.operators import graph
 from kestrel.operators.bfs import breadth_first_search
+from kestrel.operators.components import connected_components
 from tests import fixtures
 from tests.conftest import rows
 
@@ -64,3 +67,15 @@ def test_large_frontier_path_gives_the_same_search(spark, scratch, monkeypatch):
     assert sorted(rows(large.distances())) == sorted(rows(small.distances()))
     full = breadth_first_search(adj, 1, state_dir=f"{scratch}/full")
     assert sorted(rows(full.level_stats())) == [(1, 1, 2), (2, 2, 5), (3, 1, 3), (4, 1, 0)]
+
+
+def test_search_folder_belongs_to_one_search(spark, scratch):
+    breadth_first_search(fixtures.graph(spark), 1, target=3, state_dir=f"{scratch}/search")
+    with pytest.raises(ValueError):
+        breadth_first_search(fixtures.graph(spark), 2, target=1, state_dir=f"{scratch}/search")
+
+
+def test_connected_components(spark):
+    chain = [(k, k + 1) for k in range(1, 30)] + [(50, 40), (60, 60), (None, 1)]
+    got = dict(rows(connected_components(spark.createDataFrame(chain, "src bigint, dst bigint"))))
+    assert got == {**{k: 1 for k in range(1, 31)}, 40: 40, 50: 40, 60: 60}

@@ -28,7 +28,7 @@ def test_numbers_and_underscores_are_word_characters(spark):
 
 
 def test_final_sigma_matches_python(spark):
-    samples = ["ΟΔΟΣ ΣΑΣ Σ. ΑΣ'Α", "ΛΟΓΟΣ, ΚΟΣΜΟΣ!", "σοφός"]
+    samples = ["ΟΔΟΣ ΣΑΣ Σ. ΑΣ'Α", "ΛΟΓΟΣ, ΚΟΣΜΟΣ!", "σοφός", "ʰΣ x", "ΑΣ＇Α", "Α" + "'" * 40 + "Σ"]
     got = {r[0] for r in rows(text.word_token_rows(lines(spark, samples)))}
     expected = set()
     for s in samples:
