@@ -38,7 +38,7 @@ class CachedEncoder:
     ``cached_chars`` bounds the text held by the cache, which starts anew beyond it.
     """
 
-    def __init__(self, path: str, cached_chars: int = 10_000_000) -> None:
+    def __init__(self, path: str, cached_chars: int = 6_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cached_chars = cached_chars
