@@ -124,7 +124,7 @@ def _possibly_in(df: DataFrame, ids: DataFrame) -> DataFrame:
 def _fragments_of(sets: DataFrame, docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The wide fragments of the ``wanted`` sets, read again from one text each."""
     readable = _possibly_in(docs, sets.join(wanted.distinct(), "set").select("first"))
-    return written(_wide_fragments(readable, words), "ngram_fragments").dropDuplicates(["set", "fragment"])
+    return written(_wide_fragments(readable, words).dropDuplicates(["set", "fragment"]), "ngram_fragments")
 
 
 def _alike(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
