@@ -8,6 +8,9 @@ the work is done fragment by fragment:
   sets meet where such a hash is equal. The number of fragments follows the set's size;
   of long texts the first 40 are used, as n-gram hashes fall into fragments at random:
   every one of them then differs with a probability below 1e-9.
+* Sketches. One bit is kept of the least n-gram in each of 512 fragments. Sets within the
+  threshold differ in few of these bits (in more than allowed with a probability below
+  1e-12), so most pairs that only share a passage are left out here, at 64 bytes a set.
 * Exact check. The overlap of two sets is counted in each of a few wide fragments
   separately and summed per pair.
 
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.llm.frames import field_type, slices, texts, written
 from kestrel.llm.words import lower_words, mixed, shingles
@@ -32,6 +35,7 @@ from kestrel.operators.components import connected_components
 MOST_FRAGMENTS = 40
 MARKED_BITS = 1 << 25
 WIDE_FRAGMENTS = 4
+SKETCH_BITS = 512
 _STEP = 1.5  # ratio of the sizes at the two ends of a size class
 
 
@@ -62,27 +66,69 @@ def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit of the least n-gram in each of ``SKETCH_BITS`` fragments, as 64-bit integers."""
+    numbers, starts = np.unique(grams // np.uint64((1 << 64) // SKETCH_BITS), return_index=True)
+    bits = np.zeros(SKETCH_BITS, np.uint8)
+    bits[numbers.astype(np.int64)] = grams[starts] & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
+def most_bits_apart(percent: int) -> int:
+    """How many sketch bits differ at most between sets that are alike, but for one case in 1e12.
+
+    Each bit differs with a probability of at most half of ``1 - percent / 100``; the limit is
+    Chernoff's bound for so many bits.
+    """
+    chance = (100 - percent) / 200
+    if not chance:
+        return 0
+    for bits in range(math.ceil(chance * SKETCH_BITS) + 1, SKETCH_BITS):
+        share = bits / SKETCH_BITS
+        apart = share * math.log(share / chance) + (1 - share) * math.log((1 - share) / (1 - chance))
+        if apart * SKETCH_BITS > 12 * math.log(10):
+            return bits
+    return SKETCH_BITS
+
+
+def _may_be_alike(left: str, right: str, percent: int) -> Column:
+    """Whether two sets, given as ``struct<n, bits>``, are within the threshold by their sizes and sketches.
+
+    No more bits differ than n-grams, which sets few bits apart for small sets.
+    """
+    a, b = F.col(left), F.col(right)
+    apart = F.aggregate(
+        F.zip_with(a.bits, b.bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
+    )
+    sizes = F.least(a.n, b.n) * 100 >= F.greatest(a.n, b.n) * percent
+    return sizes & (apart <= most_bits_apart(percent)) & (apart * (100 + percent) <= (a.n + b.n) * (100 - percent))
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
 def _sets(df: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, set, keys): the size of each text's n-gram set, its hash and its fragment hashes."""
+    """(id, n, set, sketch, keys): the size of each text's n-gram set, its hash, sketch and fragment hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, held in slices(batches):
-            sizes, sets, keys = [], [], []
+            sizes, sets, sketches, keys = [], [], [], []
             for text in held:
                 grams = shingles(lower_words(text), words)
                 sizes.append(len(grams))
                 sets.append(int(_signed(np.array([mixed(grams).sum() + np.uint64(len(grams))]))[0]))
+                sketches.append(sketch(grams))
                 keys.append(_signed(set_keys(grams, percent)) if len(grams) else np.zeros(0, np.int64))
+            lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "n", "set", "keys"],
+                [ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(sketches, lists), pa.array(keys, lists)],
+                names=["id", "n", "set", "sketch", "keys"],
             )
 
-    return df.mapInArrow(read, f"id {field_type(df, 'id')}, n bigint, set bigint, keys array<bigint>")
+    return df.mapInArrow(
+        read, f"id {field_type(df, 'id')}, n bigint, set bigint, sketch array<bigint>, keys array<bigint>"
+    )
 
 
 def _wide_fragments(df: DataFrame, words: int) -> DataFrame:
@@ -121,9 +167,10 @@ def _possibly_in(df: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*df.columns)
 
 
-def _fragments_of(sets: DataFrame, docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The wide fragments of the ``wanted`` sets, read again from one text each."""
-    readable = _possibly_in(docs, sets.join(wanted.distinct(), "set").select("first"))
+def _fragments_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The wide fragments of the sets in ``pairs``, read again from one text each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    readable = _possibly_in(docs, sets.join(wanted, "set").select("first"))
     return written(_wide_fragments(readable, words).dropDuplicates(["set", "fragment"]), "ngram_fragments")
 
 
@@ -142,24 +189,29 @@ def _alike(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _near_members(members: DataFrame, end: str) -> DataFrame:
-    """For each set, the pair with the ``end`` member that it meets under most hashes."""
+def _near_members(members: DataFrame, end: str, sketches: DataFrame, percent: int) -> DataFrame:
+    """For each set, the pair with the ``end`` member that it meets under most hashes and may be like."""
     met = members.filter(F.col("set") != F.col(end)).groupBy("set", F.col(end).alias("other")).count()
-    best = met.groupBy("set").agg(F.max(F.struct("count", "other")).alias("best"))
+    near = met.join(sketches, "set").join(sketches.toDF("other", "other_sketch"), "other")
+    near = near.filter(_may_be_alike("sketch", "other_sketch", percent))
+    best = near.groupBy("set").agg(F.max(F.struct("count", "other")).alias("best"))
     return best.select(F.least("set", "best.other").alias("a"), F.greatest("set", "best.other").alias("b"))
 
 
-def _across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets that share a fragment hash and lie in different groups."""
+def _across_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a fragment hash, lie in different groups and may be alike."""
     placed = members.select("key", "set").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    placed = written(placed.join(mixed_keys.select("key"), "key", "left_semi"), "ngram_members")
+    placed = written(placed.join(mixed_keys.select("key"), "key", "left_semi").join(sketches, "set"), "ngram_members")
     met = placed.select("key", "group").distinct()
     other = met.select("key", F.col("group").alias("other_group"))
     sides = met.join(other, "key").filter(F.col("group") < F.col("other_group"))
+    left = placed.select("key", "group", F.col("set").alias("x"), F.col("sketch").alias("sketch_x"))
+    right = placed.select("key", F.col("group").alias("other_group"), F.col("set").alias("y"), F.col("sketch").alias("sketch_y"))
     return (
-        sides.join(placed.select("key", "group", F.col("set").alias("x")), ["key", "group"])
-        .join(placed.select("key", F.col("group").alias("other_group"), F.col("set").alias("y")), ["key", "other_group"])
+        sides.join(left, ["key", "group"])
+        .join(right, ["key", "other_group"])
+        .filter(_may_be_alike("sketch_x", "sketch_y", percent))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
@@ -177,7 +229,7 @@ def similar_documents(
     """
     docs = texts(df, id_col, text_col)
     read = written(_sets(docs, words, percent), "ngram_sets")
-    sets = written(read.filter("n > 0").groupBy("set").agg(F.min("id").alias("first")), "ngram_nodes")
+    sets = written(read.filter("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.first(F.struct("n", F.col("sketch").alias("bits"))).alias("sketch")), "ngram_nodes")
     keyed = read.select("set", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high")
     members = written(keyed.join(shared, "key").distinct(), "ngram_members")
@@ -185,17 +237,21 @@ def similar_documents(
     def groups(links: DataFrame) -> DataFrame:
         return connected_components(links, "a", "b").toDF("set", "group")
 
-    pairs = written(_near_members(members, "low").union(_near_members(members, "high")).distinct(), "ngram_pairs")
-    parts = _fragments_of(sets, docs, members.select("set"), words)
-    links = written(_alike(pairs, parts, percent), "ngram_links")
-    rest = written(_across_groups(members, groups(links)).join(pairs, ["a", "b"], "left_anti"), "ngram_pairs")
-    links = links.union(_alike(rest, parts, percent))
+    def alike(pairs: DataFrame) -> DataFrame:
+        return written(_alike(pairs, _fragments_of(pairs, sets, docs, words), percent), "ngram_links")
+
+    sketches = sets.select("set", "sketch")
+    near = [_near_members(members, end, sketches, percent) for end in ("low", "high")]
+    pairs = written(near[0].union(near[1]).distinct(), "ngram_pairs")
+    links = alike(pairs)
+    across = _across_groups(members, groups(links), sketches, percent)
+    links = links.union(alike(written(across.join(pairs, ["a", "b"], "left_anti"), "ngram_pairs")))
     firsts = [sets.select(F.col("set").alias(end), F.col("first").alias(f"first_{end}")) for end in ("a", "b")]
     linked = links.join(firsts[0], "a").join(firsts[1], "b").select("first_a", "first_b")
     found = connected_components(linked, "first_a", "first_b").toDF("first", "component")
     return (
         read.select("id", "n", "set")
-        .join(sets, "set", "left")
+        .join(sets.select("set", "first"), "set", "left")
         .join(found, "first", "left")
         .select(
             F.col("id").alias(id_col),
