@@ -15,8 +15,10 @@ the work is done fragment by fragment:
   separately and summed per pair.
 
 Equal sets are one node throughout, so copies cost nothing. Within a fragment hash, sets
-are first compared with two members only; what is linked by that needs no further pairs,
-and only sets of different groups are then compared with each other.
+are first compared with two members only, of which one is the set that meets the most others:
+in a family of edited copies that is the text they were made from, or a copy close to it. What
+is linked by that needs no further pairs, and only sets of different groups are then compared
+with each other.
 """
 
 from __future__ import annotations
@@ -189,6 +191,14 @@ def _alike(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """``members`` with the ``hub`` of each key: its set that meets the most others over all keys."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    met = members.join(sizes, "key").groupBy("set").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "set").groupBy("key").agg(F.max(F.struct("met", "set"))["set"].alias("hub"))
+    return members.join(hubs, "key")
+
+
 def _near_members(members: DataFrame, end: str, sketches: DataFrame, percent: int) -> DataFrame:
     """For each set, the pair with the ``end`` member that it meets under most hashes and may be like."""
     met = members.filter(F.col("set") != F.col(end)).groupBy("set", F.col(end).alias("other")).count()
@@ -241,7 +251,8 @@ def similar_documents(
         return written(_alike(pairs, _fragments_of(pairs, sets, docs, words), percent), "ngram_links")
 
     sketches = sets.select("set", "sketch")
-    near = [_near_members(members, end, sketches, percent) for end in ("low", "high")]
+    hubbed = _with_hubs(members)
+    near = [_near_members(hubbed, end, sketches, percent) for end in ("low", "hub")]
     pairs = written(near[0].union(near[1]).distinct(), "ngram_pairs")
     links = alike(pairs)
     across = _across_groups(members, groups(links), sketches, percent)

@@ -172,3 +172,16 @@ def test_quality_on_held_out_labels(spark, data_root):
     labels = jobs.table(spark, root, "labels").select("doc_id", "quality")
     rows = jobs.quality_predictions(spark, root).filter("held_out").join(labels, "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.9
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("size", [30, 500, 20_000])
+def test_sketches_of_sets_at_the_threshold_stay_close(size, percent):
+    drawn = np.random.default_rng(size + percent)
+    limit = ngram_join.most_bits_apart(percent)
+    for _ in range(50):
+        every = drawn.integers(0, 1 << 64, size, np.uint64)
+        own = size * (100 - percent) // 200  # n-grams that only one of the two sets holds
+        left, right = (ngram_join.sketch(np.unique(grams)) for grams in (every[own:], every[: size - own]))
+        apart = int(np.unpackbits((left ^ right).view(np.uint8)).sum())
+        assert apart <= min(limit, 2 * own)
