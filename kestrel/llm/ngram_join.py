@@ -18,7 +18,9 @@ Equal sets are one node throughout, so copies cost nothing. Within a fragment ha
 are first compared with two members only, of which one is the set that meets the most others:
 in a family of edited copies that is the text they were made from, or a copy close to it. What
 is linked by that needs no further pairs, and only sets of different groups are then compared
-with each other.
+with each other. Where very many groups share a fragment hash, as do copies with too many
+edits each, their sets meet by their rarest n-grams instead: sets within the threshold have so
+many n-grams in common that one of these is among the first in both, rarest first.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ MOST_FRAGMENTS = 40
 MARKED_BITS = 1 << 25
 WIDE_FRAGMENTS = 4
 SKETCH_BITS = 512
+CROWD = 32  # groups under one fragment hash, beyond which sets meet by their rarest n-grams
 _STEP = 1.5  # ratio of the sizes at the two ends of a size class
 
 
@@ -169,10 +172,9 @@ def _possibly_in(df: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*df.columns)
 
 
-def _fragments_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The wide fragments of the sets in ``pairs``, read again from one text each."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    readable = _possibly_in(docs, sets.join(wanted, "set").select("first"))
+def _fragments_of(wanted: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The wide fragments of the sets in the one-column ``wanted``, read again from one text each."""
+    readable = _possibly_in(docs, sets.join(wanted.distinct(), "set").select("first"))
     return written(_wide_fragments(readable, words).dropDuplicates(["set", "fragment"]), "ngram_fragments")
 
 
@@ -208,21 +210,55 @@ def _near_members(members: DataFrame, end: str, sketches: DataFrame, percent: in
     return best.select(F.least("set", "best.other").alias("a"), F.greatest("set", "best.other").alias("b"))
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a fragment hash, lie in different groups and may be alike."""
-    placed = members.select("key", "set").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    mixed_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    placed = written(placed.join(mixed_keys.select("key"), "key", "left_semi").join(sketches, "set"), "ngram_members")
-    met = placed.select("key", "group").distinct()
-    other = met.select("key", F.col("group").alias("other_group"))
-    sides = met.join(other, "key").filter(F.col("group") < F.col("other_group"))
-    left = placed.select("key", "group", F.col("set").alias("x"), F.col("sketch").alias("sketch_x"))
-    right = placed.select("key", F.col("group").alias("other_group"), F.col("set").alias("y"), F.col("sketch").alias("sketch_y"))
+def _rarest_grams(parts: DataFrame, percent: int) -> DataFrame:
+    """(key, set, reach): the n-grams by which sets meet all that are alike, from their wide fragments.
+
+    All n-grams are ordered by the number of sets that hold them. If two sets are alike, the first
+    n-gram that they share has at least the least possible overlap behind it in both, itself
+    included. So each set needs only its first n-grams, and ``reach`` says for how large a partner
+    there is still enough behind one: ``percent`` times the partner's size at most.
+    """
+    grams = parts.select("set", "n", F.explode("grams").alias("gram"))
+    held = grams.join(grams.groupBy("gram").agg(F.count("*").alias("holders")), "gram")
+    ordered = held.groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("order"))
+    least_shared = F.ceil(F.col("n") * percent / 100).cast("int")
+    first = F.slice("order", F.lit(1), F.col("n").cast("int") - least_shared + 1)
+    return (
+        ordered.select("set", "n", F.posexplode(first).alias("before", "at"))
+        .filter("at.holders > 1")
+        .select(F.col("at.gram").alias("key"), "set", (100 * F.col("n") - (100 + percent) * F.col("before")).alias("reach"))
+    )
+
+
+def _placed(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``members`` (key, set, reach) with ``group`` and ``sketch``, for keys that several groups share."""
+    placed = members.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    shared = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return written(placed.join(shared.select("key"), "key", "left_semi").join(sketches, "set"), "ngram_members")
+
+
+def _across_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a key, lie in different groups and may be alike."""
+    met = placed.groupBy("key", "group").agg(F.max("reach").alias("reach"), F.min("sketch.n").alias("n"))
+    other = met.select("key", *[F.col(c).alias(f"other_{c}") for c in ("group", "reach", "n")])
+
+    def in_reach(reach: str, n: str) -> Column:
+        return F.col(reach) >= percent * F.col(n)
+
+    sides = met.join(other, "key").filter(
+        (F.col("group") < F.col("other_group")) & in_reach("reach", "other_n") & in_reach("other_reach", "n")
+    )
+    left, right = (
+        placed.select("key", F.col("group").alias(group), *[F.col(c).alias(f"{c}_{end}") for c in ("set", "reach", "sketch")])
+        for group, end in (("group", "x"), ("other_group", "y"))
+    )
     return (
-        sides.join(left, ["key", "group"])
+        sides.select("key", "group", "other_group")
+        .join(left, ["key", "group"])
         .join(right, ["key", "other_group"])
+        .filter(in_reach("reach_x", "sketch_y.n") & in_reach("reach_y", "sketch_x.n"))
         .filter(_may_be_alike("sketch_x", "sketch_y", percent))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .select(F.least("set_x", "set_y").alias("a"), F.greatest("set_x", "set_y").alias("b"))
         .distinct()
     )
 
@@ -248,14 +284,20 @@ def similar_documents(
         return connected_components(links, "a", "b").toDF("set", "group")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        return written(_alike(pairs, _fragments_of(pairs, sets, docs, words), percent), "ngram_links")
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("set"))
+        return written(_alike(pairs, _fragments_of(compared, sets, docs, words), percent), "ngram_links")
 
     sketches = sets.select("set", "sketch")
     hubbed = _with_hubs(members)
     near = [_near_members(hubbed, end, sketches, percent) for end in ("low", "hub")]
     pairs = written(near[0].union(near[1]).distinct(), "ngram_pairs")
     links = alike(pairs)
-    across = _across_groups(members, groups(links), sketches, percent)
+    found = groups(links)
+    placed = _placed(members.join(sketches, "set").select("key", "set", (100 * F.col("sketch.n")).alias("reach")), found, sketches)
+    crowds = placed.groupBy("key").agg(F.count_distinct("group").alias("groups")).filter(F.col("groups") > CROWD).select("key")
+    crowded = placed.join(crowds, "key", "left_semi").select("set")
+    rarest = _placed(_rarest_grams(_fragments_of(crowded, sets, docs, words), percent), found, sketches)
+    across = _across_groups(placed.join(crowds, "key", "left_anti"), percent).union(_across_groups(rarest, percent)).distinct()
     links = links.union(alike(written(across.join(pairs, ["a", "b"], "left_anti"), "ngram_pairs")))
     firsts = [sets.select(F.col("set").alias(end), F.col("first").alias(f"first_{end}")) for end in ("a", "b")]
     linked = links.join(firsts[0], "a").join(firsts[1], "b").select("first_a", "first_b")

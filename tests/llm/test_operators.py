@@ -93,8 +93,10 @@ def test_lines_stay_in_their_first_document(spark):
     assert [r.text for r in got.orderBy("doc_id").collect()] == wanted
 
 
+@pytest.mark.parametrize("crowd", [ngram_join.CROWD, 1])
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 60)])
-def test_similar_documents_equal_brute_force(spark, size, percent):
+def test_similar_documents_equal_brute_force(spark, monkeypatch, size, percent, crowd):
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
     chance = random.Random(size)
     texts = []
     for _ in range(25):
