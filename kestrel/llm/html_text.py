@@ -24,6 +24,8 @@ BLOCKS = SPACED | set(
     "address article aside body caption center dd details div dt fieldset figcaption footer form header hr html li "
     "main nav section summary tbody tfoot thead tr".split()
 )
+# What may stand in a head. Any other opening tag, and text, ends a head that has no end tag.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An opening tag ends these open elements, searched up to the nearest element of the second set.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -100,6 +102,8 @@ class PageText(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
+        if tag not in IN_HEAD:
+            self._leave_head()
         self._imply_ends(tag)
         hidden = tag in UNSEEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
         if tag in VOID:
@@ -136,9 +140,15 @@ class PageText(HTMLParser):
             self._close(len(self.open) - self.open[::-1].index(tag) - 1)
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip(" \t\n\r\f"):
+            self._leave_head()
         if not self.unseen:
             self.flows[-1].write(data, "  " * len(self.items), bool(self.pre))
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1] == "head":
+            self._close(len(self.open) - 1)
+
     def _imply_ends(self, tag: str) -> None:
         ends, limits = IMPLIED_ENDS.get(tag, ({"p"}, {"td", "th", "li", "table"}) if tag in BLOCKS else ((), ()))
         for depth in range(len(self.open) - 1, -1, -1):

@@ -155,6 +155,11 @@ def test_page_layout():
     assert page_text(page) == wanted
 
 
+@pytest.mark.parametrize("start", ["<p>Hello", "Hello", "<body>Hello", "</head>Hello", "<noscript><p>no</noscript><div>Hello"])
+def test_a_head_ends_without_its_end_tag(start):
+    assert page_text(f"<html><head>\n<title>no</title><meta name=a><style>no</style>\n{start}<p>you") == "Hello\n\nyou"
+
+
 def test_tagger_finds_what_patterns_miss(spark):
     # Made-up personal data: invented addresses and numbers in invented prose.
     chance = random.Random(6)
