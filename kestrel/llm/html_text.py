@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame
 from kestrel.llm.frames import field_type, slices, texts
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript iframe object audio video canvas svg datalist title textarea select".split())
+UNSEEN = set("head script style template noscript iframe object audio video canvas datalist title".split())
+# Parts of a drawing that are not drawn where they stand. Of the rest, only text and embedded HTML are words.
+UNDRAWN = set("clippath defs desc marker mask metadata pattern symbol".split())
+DRAWN_TEXT = {"text", "foreignobject"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | set(
     "address article aside body caption center dd details div dt fieldset figcaption footer form header hr html li "
@@ -38,6 +42,9 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "thead": ({"caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    "select": ({"select"}, {"td", "th", "table"}),
 }
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -88,9 +95,26 @@ class Flow:
         return self.lines
 
 
+class Choices:
+    """The options of a select element: a drop-down list shows one of them, a list box all."""
+
+    def __init__(self, given: dict[str, str | None]) -> None:
+        self.all_shown = "multiple" in given or (given.get("size") or "1").strip() not in ("0", "1")
+        self.options: list[tuple[dict[str, str | None], str]] = []
+
+    def shown(self) -> list[str]:
+        if self.all_shown:
+            return [text for _, text in self.options]
+        selected = [text for given, text in self.options if "selected" in given]
+        return selected[-1:] or [text for given, text in self.options if "disabled" not in given][:1]
+
+
 class PageText(HTMLParser):
     """Collects the visible text of one page; ``text()`` returns it."""
 
+    # Python versions differ in how they read a textarea, so it is read here: as text, up to its end tag.
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
@@ -99,13 +123,18 @@ class PageText(HTMLParser):
         self.tables: list[list[list[list[str]]]] = []
         self.items: list[int | None] = []  # the next number of each open list, None where it has bullets
         self.pre = 0
+        self.choices: list[Choices] = []
+        self.option: dict[str, str | None] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
         if tag not in IN_HEAD:
             self._leave_head()
         self._imply_ends(tag)
+        if tag == "textarea":
+            self.set_cdata_mode(tag)
         hidden = tag in UNSEEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
+        hidden = hidden or (tag in UNDRAWN and "svg" in self.open)
         if tag in VOID:
             if not self.unseen and not hidden:
                 self._void(tag, given)
@@ -118,12 +147,18 @@ class PageText(HTMLParser):
         if tag in ("ul", "ol"):
             start = given.get("start") or "1"
             self.items.append((int(start) if start.isdecimal() and len(start) < 10 else 1) if tag == "ol" else None)
-        if tag in BLOCKS:
+        if self._is_block(tag):
             self._new_block(tag)
         if tag == "li":
             self._mark_item()
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             self.pre += 1
+        elif tag == "select":
+            self.choices.append(Choices(given))
+            self.flows.append(Flow())
+        elif tag == "option" and self.choices:
+            self.option = given
+            self.flows.append(Flow())
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
@@ -142,9 +177,20 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.unseen and data.strip(" \t\n\r\f"):
             self._leave_head()
-        if not self.unseen:
+        if self.cdata_elem == "textarea":
+            data = unescape(data).removeprefix("\n")
+        if not self.unseen and self._is_drawn():
             self.flows[-1].write(data, "  " * len(self.items), bool(self.pre))
 
+    def _is_block(self, tag: str) -> bool:
+        return tag in BLOCKS or tag == "textarea" or (tag in DRAWN_TEXT and "svg" in self.open)
+
+    def _is_drawn(self) -> bool:
+        """Whether text here is shown: in a drawing, only that of its text elements is."""
+        if "svg" not in self.open:
+            return True
+        return next(tag for tag in reversed(self.open) if tag == "svg" or tag in DRAWN_TEXT) != "svg"
+
     def _leave_head(self) -> None:
         if self.open and self.open[-1] == "head":
             self._close(len(self.open) - 1)
@@ -169,13 +215,29 @@ class PageText(HTMLParser):
                 self.tables[-1][-1].append(self.flows.pop().finished())
             elif tag == "table":
                 self._lay_out(self.tables.pop())
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 self.pre -= 1
-            if tag in BLOCKS:
+            elif tag == "option" and self.choices:
+                text = " ".join(self.flows.pop().finished())
+                self.choices[-1].options.append((self.option, self.option.get("label") or text))
+            elif tag == "select":
+                self.flows.pop()
+                self._choose(self.choices.pop())
+            if self._is_block(tag):
                 self._new_block(tag)
             if tag in ("ul", "ol"):
                 self.items.pop()
 
+    def _choose(self, choices: Choices) -> None:
+        """Write the options that are shown, those of a list box on lines of their own."""
+        flow, indent = self.flows[-1], "  " * len(self.items)
+        for text in choices.shown():
+            if choices.all_shown:
+                flow.end_line()
+            flow.write(f" {text} ", indent, False)
+        if choices.all_shown:
+            flow.end_line()
+
     def _void(self, tag: str, given: dict[str, str | None]) -> None:
         if tag == "br":
             self.flows[-1].end_line(keep_empty=bool(self.flows[-1].parts))
@@ -211,6 +273,9 @@ class PageText(HTMLParser):
         flow.end_line()
 
     def text(self) -> str:
+        if self.cdata_elem == "textarea":  # without an end tag, it holds the rest of the page
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
         self.close()
         self._close(0)
         return "\n".join(self.flows[0].finished())

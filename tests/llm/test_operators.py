@@ -160,6 +160,24 @@ def test_a_head_ends_without_its_end_tag(start):
     assert page_text(f"<html><head>\n<title>no</title><meta name=a><style>no</style>\n{start}<p>you") == "Hello\n\nyou"
 
 
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        ("<p>Code<textarea>\nif a &lt; b:\n    <b>\n</textarea>end", "Code\nif a < b:\n    <b>\nend"),
+        ("<textarea>a\n  b", "a\n  b"),
+        ("<p>Size <select><option>S<option selected>M<option>L</select>!", "Size M !"),
+        ("<select><option disabled>Pick<option>S<option>L</select><select><option>1</select>", "S 1"),
+        ("<select multiple><optgroup><option>S</option></optgroup><option>L</select>end", "S\nL\nend"),
+        ("<select hidden><option>no</select><p>yes", "yes"),
+        ("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><style>no</style><g> no <text>1<tspan>0</tspan></text>"
+         "<text>20<title>no</title></text></g></svg>end", "10\n20\nend"),
+        ("<svg><foreignObject><p>a<p>b</foreignObject></svg>", "a\n\nb"),
+    ],
+)
+def test_form_fields_and_drawings_show_their_text(page, wanted):
+    assert page_text(page) == wanted
+
+
 def test_tagger_finds_what_patterns_miss(spark):
     # Made-up personal data: invented addresses and numbers in invented prose.
     chance = random.Random(6)
