@@ -192,6 +192,33 @@ def test_tagger_finds_what_patterns_miss(spark):
     assert np.mean(hits) > 0.8
 
 
+def test_personal_data_in_other_forms_is_added(spark):
+    # Made-up personal data: test card numbers and invented addresses and phone numbers in invented prose.
+    chance = random.Random(8)
+
+    def prose(n):
+        return " ".join("".join(chance.choices("aeioulnrstdm", k=chance.randrange(2, 9))) for _ in range(n))
+
+    plain = ["4111 1111 1111 1111", "+1 (372) 555-8850", "192.168.10.7", "an.na@mail.example.com", "5500-0000-0000-0004"]
+    other = {
+        "phone": ["(743) 555-3824", "743-555-3824", "743.555.3824"],
+        "card": ["4111.1111.1111.1111", "5500/0000/0000/0004"],
+        "ip": ["192[.]168[.]10[.]7"],
+        "email": ["li.na (at) post.example.org", "li.na@post[.]example[.]org"],
+    }
+    texts = [f"{prose(9)} {chance.choice(plain)} {prose(9)}" for _ in range(200)]
+    wanted = []
+    for kind, value in [(kind, value) for kind, values in other.items() for value in values] * 5:
+        before = prose(12) + " "
+        wanted.append((len(texts), kind, len(before), len(before) + len(value)))
+        texts.append(f"{before}{value} {prose(12)}")
+    rows = pii.personal_data(table(spark, texts)).collect()
+    assert not any(r.base for r in rows if r.doc_id >= 200)
+    added = {(r.doc_id, s.kind, s.start, s.end) for r in rows for s in r.added}
+    assert len(added & set(wanted)) >= 0.8 * len(wanted)
+    assert len(added - set(wanted)) <= 0.05 * len(wanted)
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     root = f"{data_root}/sf0.01"
     labels = jobs.table(spark, root, "labels").select("doc_id", "quality")
