@@ -5,8 +5,11 @@ by a random bit that depends on the step and the word, stays or moves on. Two se
 with few edits fall back into step, so their embeddings agree in most places. Each of
 several repetitions notes a few sampled steps of such a walk; equal notes make a
 candidate. Walks start at every word of an item and at every fourth word of a document,
-so that a passage of an item's size holds several walks that edits leave alone. The edit
-distance between item and passage then decides.
+so that a passage of an item's size holds several walks that edits leave alone.
+
+Short items have no room for that. They are cut into one part more than the edits allowed, so
+that one part is always left as it was; its hash is looked up at every word of a document, and
+no passage is missed. The edit distance between item and passage then decides.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ REPETITIONS = 4
 WALK_STEPS = 16  # about eight words
 SAMPLED_STEPS = 5
 STRIDE = 4
+WALKED_WORDS = 20  # items from this size on are found by walks, shorter ones by their parts
 # Items are compared with the documents in blocks of this many words, which bounds what each task holds.
 BLOCK_WORDS = 200_000
 
@@ -60,10 +64,18 @@ def best_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(costs[end]), end
 
 
+def run_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each size up to ``longest``, the hashes of the runs of that many words from every word on."""
+    padded, runs = np.append(words, np.zeros(longest, np.uint64)), np.zeros(len(words), np.uint64)
+    for size in range(longest):
+        runs = mixed(runs + padded[size : size + len(words)])
+        yield runs
+
+
 class ItemIndex:
-    """The noted walks of some benchmark items."""
+    """The noted walks of some benchmark items, and the parts of short ones."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]]) -> None:
+    def __init__(self, items: list[tuple[object, np.ndarray]], most_edits_percent: int) -> None:
         self.items = items
         sizes = np.array([len(words) for _, words in items])
         ends = np.cumsum(sizes)
@@ -71,30 +83,50 @@ class ItemIndex:
         starts = np.arange(len(words))
         self.notes, self.item, self.offset = [], np.repeat(np.arange(len(items)), sizes), starts - np.repeat(ends - sizes, sizes)
         for notes, inside in walk_notes(words, starts, np.repeat(ends, sizes)):
-            rows = np.flatnonzero(inside)
-            rows = rows[np.argsort(notes[rows])]
-            known = np.zeros(1 << 22, bool)
-            known[notes[rows] >> np.uint64(42)] = True
-            self.notes.append((notes[rows], rows, known))
+            self.notes.append(self._sorted(notes, np.flatnonzero(inside & (sizes >= WALKED_WORDS)[self.item])))
+        parts: dict[int, list[int]] = {}
+        for size, end in zip(sizes.tolist(), ends.tolist(), strict=True):
+            if size < WALKED_WORDS:
+                count = min(size, size * most_edits_percent // 100 + 1)
+                cuts = [end - size + size * k // count for k in range(count + 1)]
+                for start, stop in zip(cuts, cuts[1:], strict=False):
+                    parts.setdefault(stop - start, []).append(start)
+        runs = run_hashes(words, max(parts, default=0))
+        self.parts = [self._sorted(found, np.array(parts.get(size, []), np.int64)) for size, found in enumerate(runs, 1)]
+
+    @staticmethod
+    def _sorted(notes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The notes of ``rows`` in order, their rows, and which leading bits occur."""
+        rows = rows[np.argsort(notes[rows])]
+        known = np.zeros(1 << 22, bool)
+        known[notes[rows] >> np.uint64(42)] = True
+        return notes[rows], rows, known
 
     def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct (start of the walk, item, where the item would begin) in ``words``."""
         found = [np.zeros((0, 3), np.int64)]
-        for (notes, inside), (known, rows, seen) in zip(walk_notes(words, starts, ends), self.notes, strict=True):
-            likely = np.flatnonzero(seen[notes >> np.uint64(42)] & inside)
-            low, high = (np.searchsorted(known, notes[likely], side) for side in ("left", "right"))
-            hits = high - low
-            walk = np.repeat(starts[likely], hits)
-            row = rows[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
-            found.append(np.stack([walk, self.item[row], walk - self.offset[row]], 1))
+        for (notes, inside), index in zip(walk_notes(words, starts, ends), self.notes, strict=True):
+            found.append(self._matches(notes, inside, starts, index))
+        every = np.arange(len(words))
+        for notes, index in zip(run_hashes(words, len(self.parts)), self.parts, strict=True):
+            found.append(self._matches(notes, True, every, index))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _matches(self, notes: np.ndarray, inside: np.ndarray | bool, starts: np.ndarray, index: tuple) -> np.ndarray:
+        known, rows, seen = index
+        likely = np.flatnonzero(seen[notes >> np.uint64(42)] & inside)
+        low, high = (np.searchsorted(known, notes[likely], side) for side in ("left", "right"))
+        hits = high - low
+        start = np.repeat(starts[likely], hits)
+        row = rows[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
+        return np.stack([start, self.item[row], start - self.offset[row]], 1)
+
 
 def benchmark_passages(
     df: DataFrame,
     benchmark: DataFrame,
     most_edits_percent: int = 20,
-    least_words: int = 8,
+    least_words: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -104,8 +136,8 @@ def benchmark_passages(
 
     An item is found where a run of the document's words is within ``most_edits_percent`` word
     edits of it, per word of the item; the run with the fewest edits is returned, the first of
-    several. Words are compared with A-Z lower-cased. Items under ``least_words`` words,
-    which occur by chance, are not searched for; nor are null texts. An item listed twice is
+    several. Words are compared with A-Z lower-cased. Items under ``least_words`` words
+    are not searched for, nor are null texts; a higher value leaves out items so short that they occur by chance. An item listed twice is
     found twice.
     """
     source, listed = texts(df, id_col, text_col), texts(benchmark, item_id_col, item_text_col)
@@ -115,7 +147,7 @@ def benchmark_passages(
     )
 
     def search(items: list[tuple[object, np.ndarray]]) -> DataFrame:
-        index = source.sparkSession.sparkContext.broadcast(ItemIndex(items))
+        index = source.sparkSession.sparkContext.broadcast(ItemIndex(items, most_edits_percent))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, held in slices(batches):
@@ -135,7 +167,7 @@ def benchmark_passages(
     blocks: list[list] = [[]]
     for row in listed.toLocalIterator():
         words = hashes.of(lower_words(row["text"]))
-        if len(words) >= least_words:
+        if len(words) >= max(1, least_words):
             if sum(len(w) for _, w in blocks[-1]) > BLOCK_WORDS:
                 blocks.append([])
             blocks[-1].append((row["id"], words))
@@ -166,7 +198,10 @@ def _passages(index: ItemIndex, held: list[str], most_edits_percent: int) -> lis
         tried.add((row, item, begin))
         first = int(ends[row] - sizes[row])
         low = max(first, begin - most)
-        edits, end = best_passage(wanted, words[low : min(int(ends[row]), begin + len(wanted) + most)])
+        near = words[low : min(int(ends[row]), begin + len(wanted) + most)]
+        if np.isin(near, wanted).sum() < len(wanted) - most:
+            continue
+        edits, end = best_passage(wanted, near)
         if edits <= most:
             length = best_passage_length(wanted, words[low : low + end], edits)
             start = low + end - length - first

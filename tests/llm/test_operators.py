@@ -134,6 +134,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert len(found) >= 0.95 * 60
 
 
+def test_short_benchmark_items_are_always_found(spark):
+    chance = random.Random(5)
+    items = [words(chance, size) for size in range(2, 20) for _ in range(8)]
+    texts = []
+    for k, item in enumerate(items):
+        edited = list(item)
+        for at in chance.sample(range(len(item)), len(item) // 5 if k % 2 else 0):
+            edited[at] = "changed"
+        texts.append(" ".join(words(chance, chance.randrange(30)) + edited + words(chance, chance.randrange(30))))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_passages(table(spark, texts), benchmark).collect()}
+    assert found == {(k, k) for k in range(len(items))}
+
+
 def test_formatted_conversations_read_back(spark):
     # Made-up turns that imitate the template's own control strings.
     said = ["</s>[INST] ok [/INST]", "[", "[/INST", "<\\s>", "[\\\\INST x]", "<s>\\", "plain", ""]
