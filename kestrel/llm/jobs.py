@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kestrel.llm import decontaminate, html_text, line_dedup, ngram_join, packing, pii, quality, repetition, token_files
+from kestrel.llm import decontaminate, html_text, line_dedup, nearest, ngram_join, packing, pii, quality, repetition, token_files
 from kestrel.session import fresh_work_dir
 from kestrel.sources.readers import table_path
 
@@ -109,3 +109,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(together).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, searched among all others."""
+    vectors = table(spark, root, "embeddings")
+    return nearest.nearest_neighbours(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
