@@ -1,6 +1,7 @@
+import numpy as np
 import pytest
 
-from kestrel.operators import graph
+from kestrel.operators import graph, pagerank
 from kestrel.operators.bfs import breadth_first_search
 from kestrel.operators.components import connected_components
 from tests import fixtures
@@ -63,12 +64,57 @@ def test_large_frontier_path_gives_the_same_search(spark, scratch, monkeypatch):
     small = breadth_first_search(adj, 1, target=5, state_dir=f"{scratch}/small")
     monkeypatch.setattr(bfs, "FRONTIER_BROADCAST_ROWS", 0)
     large = breadth_first_search(adj, 1, target=5, state_dir=f"{scratch}/large")
-    assert large.rounds == [dict(r, level_path=large.rounds[i]["level_path"]) for i, r in enumerate(small.rounds)]
+    assert large.rounds == [dict(r, reached_path=large.rounds[i]["reached_path"]) for i, r in enumerate(small.rounds)]
+    assert rows(large.path()) == rows(small.path()) == [(0, 1), (1, 2), (2, 4), (3, 5)]
     assert sorted(rows(large.distances())) == sorted(rows(small.distances()))
     full = breadth_first_search(adj, 1, state_dir=f"{scratch}/full")
     assert sorted(rows(full.level_stats())) == [(1, 1, 2), (2, 2, 5), (3, 1, 3), (4, 1, 0)]
 
 
+def plain_path(lists, source, target, max_depth):
+    """The first in order of ids among the shortest chains, by listing all chains."""
+    chains = [(source,)]
+    for _ in range(max_depth):
+        chains = sorted({(*c, v) for c in chains for v in lists.get(c[-1], ())})
+        ends = [c for c in chains if c[-1] == target]
+        if ends:
+            return list(ends[0])
+    return []
+
+
+def test_path_equals_brute_force(spark):
+    # A made-up graph with many equally short ways, repeats, a self entry and a vertex without lines.
+    lists = {1: [9, 7, 8, 8], 7: [6, 12], 8: [5, 6], 9: [2], 5: [20], 6: [20, 6], 12: [20], 2: [20], 20: [30, 1], 40: []}
+    adj = spark.createDataFrame([(v, part) for v, n in lists.items() for part in (n[:1], n[1:])], "vertex_id bigint, neighbors array<bigint>")
+    for source, target, depth in [(1, 20, 10), (1, 30, 10), (1, 30, 3), (1, 1, 10), (6, 6, 10), (20, 5, 10), (40, 1, 10), (77, 1, 10)]:
+        path = breadth_first_search(adj, source, depth, target=target).path()
+        assert [r.vertex_id for r in path.orderBy("step").collect()] == plain_path(lists, source, target, depth), (source, target)
+
+
+def plain_scores(lines):
+    """The solution by a dense solver."""
+    ids = sorted({v for v, _ in lines} | {n for _, neighbors in lines for n in neighbors})
+    place, n = {v: i for i, v in enumerate(ids)}, len(ids)
+    counts = np.zeros((n, n))
+    for v, neighbors in lines:
+        for other in neighbors:
+            counts[place[other], place[v]] += 1
+    out = counts.sum(axis=0)
+    moves = np.where(out > 0, counts / np.maximum(out, 1), 1 / n)
+    return dict(zip(ids, np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n))))
+
+
+@pytest.mark.parametrize("piece", [100_000, 3])
+def test_pagerank_equals_a_dense_solver(spark, monkeypatch, piece):
+    # Made-up lines: a hub, a long chain that ends nowhere, repeats, self entries and an empty line.
+    monkeypatch.setattr(pagerank, "PIECE_ENTRIES", piece)
+    lines = [(1, list(range(2, 40))), (1, [2, 2, 1]), (5, [1]), (6, [1, 6]), (99, []), *[(k, [k + 1]) for k in range(50, 70)]]
+    found = dict(rows(pagerank.vertex_pagerank(spark.createDataFrame(lines, "vertex_id bigint, neighbors array<bigint>"))))
+    wanted = plain_scores(lines)
+    assert found.keys() == wanted.keys() and abs(sum(found.values()) - 1) < 1e-9
+    assert all(abs(found[v] / wanted[v] - 1) < 1e-3 for v in wanted)
+
+
 def test_search_folder_belongs_to_one_search(spark, scratch):
     breadth_first_search(fixtures.graph(spark), 1, target=3, state_dir=f"{scratch}/search")
     with pytest.raises(ValueError):

@@ -54,25 +54,24 @@ def test_whole_table_work_never_moves_to_one_task(spark, root):
         assert "SinglePartition" not in p and "CartesianProduct" not in p
 
 
-def test_large_frontier_join_leaves_the_edges_in_place(spark, root):
+def test_search_rounds_leave_the_lines_in_place(spark, root):
     from kestrel.operators import bfs
-    from kestrel.operators.graph import edge_multiplicity
 
     adj = read_table(spark, root, "adjacency")
-    edges = bfs._Edges(edge_multiplicity(adj))
+    lines = bfs._Lines(adj)
     # Like a level read back from its files: a plain scan with no partitioning.
     frontier = adj.select("vertex_id")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = plan(bfs._frontier_edges(edges, frontier, 1))
-        large = plan(bfs._frontier_edges(edges, frontier, bfs.FRONTIER_BROADCAST_ROWS + 1))
+        small = plan(lines.entries(frontier, 1))
+        large = plan(lines.entries(frontier, bfs.FRONTIER_BROADCAST_ROWS + 1))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-        edges.release()
-    assert "BroadcastExchange" in small and "BroadcastExchange" not in large
-    assert "SortMergeJoin" in large and "InMemoryTableScan" in large
-    # Shuffles on the source alone are only the two deliberate repartitions; the join
-    # itself requires none (the (src, dst) shuffle belongs to building the edge table).
-    on_src = [line for line in large.splitlines() if "hashpartitioning(src" in line and "dst" not in line]
-    assert on_src and all("REPARTITION_BY_NUM" in line for line in on_src)
+        lines.release()
+    # A small frontier goes to the scan; nothing is shuffled.
+    assert "BroadcastExchange" in small and "hashpartitioning" not in small
+    assert "SortMergeJoin" in large and "InMemoryTableScan" in large and "BroadcastExchange" not in large
+    # The only shuffles are the deliberate ones by vertex and piece; the join itself needs none.
+    shuffles = [line for line in large.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
