@@ -35,6 +35,17 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back.
+
+    Cuts the lineage like a checkpoint, but later passes read only the columns, and with
+    ``partition_by`` only the folders, that they need.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
