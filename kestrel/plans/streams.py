@@ -2,6 +2,7 @@
 
 Each call starts from a fresh state folder under the checkpoint root unless one is
 given; passing the same ``state_dir`` again resumes the stream where it stopped.
+``max_files_per_trigger`` limits how many files a batch takes.
 """
 
 from __future__ import annotations
@@ -41,51 +42,71 @@ GROUP BY r.day, r.item_id
 """
 
 
-def stream_item_popularity(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_item_popularity(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running rating-row counts per item."""
-    return jobs.item_popularity(spark, table_path(root, "ratings"), state_dir)
+    return jobs.item_popularity(spark, table_path(root, "ratings"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_rating_histogram(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_rating_histogram(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running counts per rating value."""
-    return jobs.rating_histogram(spark, table_path(root, "ratings"), state_dir)
+    return jobs.rating_histogram(spark, table_path(root, "ratings"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_customer_totals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running exact spend per customer."""
-    return jobs.customer_totals(spark, table_path(root, "purchases"), state_dir)
+    return jobs.customer_totals(spark, table_path(root, "purchases"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_vertex_degrees(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_vertex_degrees(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running co-appearance degree per vertex."""
-    return jobs.vertex_degrees(spark, table_path(root, "adjacency"), state_dir)
+    return jobs.vertex_degrees(spark, table_path(root, "adjacency"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_temperature_extremes(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_temperature_extremes(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running per-station temperature extremes."""
-    return jobs.temperature_extremes(spark, table_path(root, "readings"), state_dir)
+    return jobs.temperature_extremes(spark, table_path(root, "readings"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_word_count(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running normalised word counts of the book."""
-    return jobs.word_count(spark, table_path(root, "book_lines"), state_dir)
+    return jobs.word_count(spark, table_path(root, "book_lines"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_latest_ratings_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_latest_ratings_upsert(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The newest rating per user and item."""
-    return jobs.latest_ratings(spark, table_path(root, "ratings"), state_dir)
+    return jobs.latest_ratings(spark, table_path(root, "ratings"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_rating_lines_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_rating_lines_ingest(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Typed ratings parsed from arriving rating-line files; bad lines quarantined."""
-    return jobs.rating_lines_ingest(spark, table_path(root, "rating_lines"), state_dir)
+    return jobs.rating_lines_ingest(spark, table_path(root, "rating_lines"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_item_similarity(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_item_similarity(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The co-rating cosine pair table kept current as ratings arrive."""
-    return jobs.item_similarity(spark, table_path(root, "ratings"), state_dir)
+    return jobs.item_similarity(spark, table_path(root, "ratings"), state_dir, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_daily_item_counts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def stream_daily_item_counts(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Ratings per item per UTC day with a two-day watermark."""
-    return jobs.daily_item_counts(spark, table_path(root, "ratings"), 2, state_dir)
+    return jobs.daily_item_counts(spark, table_path(root, "ratings"), 2, state_dir, max_files_per_trigger=max_files_per_trigger)

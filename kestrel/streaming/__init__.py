@@ -1 +1 @@
-"""Structured Streaming jobs with exactly-once, resumable table sinks."""
+"""Structured Streaming jobs that resume where they stopped."""

@@ -1,42 +1,29 @@
 """Streaming jobs over file streams of the input tables.
 
-Every job reads a file stream with a declared schema, keeps its progress in
-``<state_dir>/checkpoint`` and writes through a batch-committed sink under
-``<state_dir>``, so it can be stopped and started again without loss or double
-counting. ``run`` processes everything available (``availableNow``) and returns the
-job's current result table; called again on the same ``state_dir`` it resumes.
-
-Additive aggregations use Spark's own state store in update mode: each micro-batch
-emits the keys it changed with their new totals.
+Every job reads a file stream with a declared schema, processes everything available and
+returns its current result table. Progress and running totals are Spark's own: offsets and
+keyed state in ``<state_dir>/checkpoint``, appended rows in Parquet file sinks. A job that was
+stopped and is started again on the same ``state_dir`` neither loses nor double-counts rows.
+
+After each batch the keys it changed are appended, with their new values and the batch's
+number, to ``<state_dir>/updates`` for consumers. A batch repeated after a stop appends the same
+values again. The result table is read from the state itself, so it does not depend on that
+folder and costs its keys, not the stream's history.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahrenheit
 from kestrel.functions.text import ascii_only, has_ascii, word_tokens
-from kestrel.operators.fs import is_file
-from kestrel.operators.similarity import cosine, user_item_stats
-from kestrel.operators.skew import pairs_across, pairs_within_key
+from kestrel.operators.fs import is_file, make_dirs, path_exists
+from kestrel.operators.similarity import cosine
 from kestrel.session import fresh_work_dir
 from kestrel.sources.rating_lines import good_ratings, parse_rating_lines, rejected_lines
 from kestrel.sources.schemas import SCHEMAS
-from kestrel.streaming.sinks import (
-    batch_committed,
-    commit_batch,
-    compact,
-    folded_rows,
-    has_state,
-    latest_ref,
-    newest_by_key,
-    read_batches,
-    summed_by_key,
-)
 
 
 def file_stream(
@@ -56,69 +43,64 @@ def file_stream(
     return reader.parquet(path)
 
 
-@dataclass
-class StreamRun:
-    state_dir: str
-    batches: int
-
-
-def _run(stream: DataFrame, state_dir: str, handler: Callable[[DataFrame, int], None], mode: str) -> StreamRun:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return StreamRun(state_dir, len(query.recentProgress))
+def append_to_files(rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Run a stream into a Parquet file sink, which holds every row once, and read the sink."""
+    spark = rows.sparkSession
+    make_dirs(spark, path)
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer.partitionBy(*partition_by).trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # --- keyed running aggregates ---------------------------------------------------------
 
-def running_aggregate(
-    stream: DataFrame,
-    keys: list[str],
-    aggs: list[Column],
-    values: list[str],
-    state_dir: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Maintain ``aggs`` per key; returns the current table (newest row per key)."""
+def running_aggregate(stream: DataFrame, keys: list[str], aggs: list[Column], state: str, state_dir: str) -> DataFrame:
+    """Maintain ``aggs`` per key; returns the current table.
+
+    ``state`` names and types what Spark keeps for the aggregates, in their order (a decimal
+    sum keeps a second field, true while it has seen no value).
+    """
     spark = stream.sparkSession
-    table = f"{state_dir}/table"
+    checkpoint = f"{state_dir}/checkpoint"
     updates = stream.groupBy(*keys).agg(*aggs)
-    _run(updates, state_dir, lambda df, b: commit_batch(df, table, b), "update")
-    fold = newest_by_key(keys, values)
-    compact(spark, table, updates.schema, fold)
-    current = folded_rows(spark, table, updates.schema, fold)
-    return finish(current) if finish else current
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{state_dir}/updates")
+
+    query = updates.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    key = ", ".join(f"{field.name}: {field.dataType.simpleString()}" for field in updates.schema[:len(keys)])
+    if path_exists(spark, f"{checkpoint}/state/0"):
+        kept = spark.read.format("statestore").load(checkpoint)
+    else:
+        # No batch has run yet, so there is no state to read.
+        kept = spark.range(0).select(F.lit(None).cast(f"struct<{key}>").alias("key"), F.lit(None).cast(f"struct<{state}>").alias("value"))
+    return kept.select(F.col("key").cast(f"struct<{key}>"), F.col("value").cast(f"struct<{state}>")).select("key.*", "value.*")
 
 
 def item_popularity(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     state_dir = state_dir or fresh_work_dir(spark, "stream_item_popularity")
     s = file_stream(spark, source, "ratings", **opts)
-    return running_aggregate(s, ["item_id"], [F.count(F.lit(1)).alias("n")], ["n"], state_dir)
+    return running_aggregate(s, ["item_id"], [F.count(F.lit(1)).alias("n")], "n: bigint", state_dir)
 
 
 def rating_histogram(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     state_dir = state_dir or fresh_work_dir(spark, "stream_rating_histogram")
     s = file_stream(spark, source, "ratings", **opts)
-    return running_aggregate(s, ["rating"], [F.count(F.lit(1)).alias("n")], ["n"], state_dir)
+    return running_aggregate(s, ["rating"], [F.count(F.lit(1)).alias("n")], "n: bigint", state_dir)
 
 
 def customer_totals(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     state_dir = state_dir or fresh_work_dir(spark, "stream_customer_totals")
     s = file_stream(spark, source, "purchases", **opts)
-    total = F.sum("price").cast("decimal(28,2)").alias("total")
-    return running_aggregate(s, ["customer_id"], [total], ["total"], state_dir)
+    table = running_aggregate(s, ["customer_id"], [F.sum("price").alias("total")], "total: decimal(28,2), none: boolean", state_dir)
+    return table.select("customer_id", F.when(~F.col("none"), F.col("total")).alias("total"))
 
 
 def vertex_degrees(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     state_dir = state_dir or fresh_work_dir(spark, "stream_vertex_degrees")
     s = file_stream(spark, source, "adjacency", **opts)
-    degree = F.sum(F.size("neighbors")).cast("long").alias("degree")
-    return running_aggregate(s, ["vertex_id"], [degree], ["degree"], state_dir)
+    return running_aggregate(s, ["vertex_id"], [F.sum(F.size("neighbors")).alias("degree")], "degree: bigint", state_dir)
 
 
 def temperature_extremes(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
@@ -133,7 +115,7 @@ def temperature_extremes(spark: SparkSession, source: str, state_dir: str | None
         F.min(F.when(is_min, F.col("temp_f"))).alias("min_temp_f"),
         F.max(F.when(is_max, F.col("temp_f"))).alias("max_temp_f"),
     ]
-    return running_aggregate(kept, ["station_id"], aggs, ["min_temp_f", "max_temp_f"], state_dir)
+    return running_aggregate(kept, ["station_id"], aggs, "min_temp_f: double, max_temp_f: double", state_dir)
 
 
 def word_count(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
@@ -142,10 +124,8 @@ def word_count(spark: SparkSession, source: str, state_dir: str | None = None, *
     tokens = s.select(F.explode(word_tokens(F.col("value"))).alias("token")).filter(
         has_ascii(F.col("token"))
     )
-    return running_aggregate(
-        tokens, ["token"], [F.count(F.lit(1)).alias("n")], ["n"], state_dir,
-        finish=lambda t: t.select("token", ascii_only(F.col("token")).alias("word"), "n"),
-    )
+    table = running_aggregate(tokens, ["token"], [F.count(F.lit(1)).alias("n")], "n: bigint", state_dir)
+    return table.select("token", ascii_only(F.col("token")).alias("word"), "n")
 
 
 def latest_ratings(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
@@ -153,102 +133,57 @@ def latest_ratings(spark: SparkSession, source: str, state_dir: str | None = Non
     loaded_at, then rating (NULL lowest)."""
     state_dir = state_dir or fresh_work_dir(spark, "stream_latest_ratings")
     s = file_stream(spark, source, "ratings", **opts)
-    newest = F.max(F.struct("rated_at", "loaded_at", "rating")).alias("_latest")
-    table = running_aggregate(s, ["user_id", "item_id"], [newest], ["_latest"], state_dir)
-    return table.select(
-        "user_id", "item_id", "_latest.rating", "_latest.rated_at", "_latest.loaded_at"
-    )
+    newest = F.max(F.struct("rated_at", "loaded_at", "rating")).alias("latest")
+    state = "latest: struct<rated_at: timestamp, loaded_at: timestamp, rating: double>"
+    table = running_aggregate(s, ["user_id", "item_id"], [newest], state, state_dir)
+    return table.select("user_id", "item_id", "latest.rating", "latest.rated_at", "latest.loaded_at")
 
 
 # --- raw rating files -----------------------------------------------------------------
 
 def rating_lines_ingest(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
-    """Parse arriving rating-line files into a ratings table and a quarantine table."""
-    state_dir = state_dir or fresh_work_dir(spark, "stream_rating_lines")
-    s = file_stream(spark, source, "rating_lines", **opts)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_lines(batch).persist()
-        commit_batch(rejected_lines(parsed), f"{state_dir}/quarantine", batch_id)
-        commit_batch(good_ratings(parsed), f"{state_dir}/ratings", batch_id)
-        parsed.unpersist()
+    """Parse arriving rating-line files into a ratings table; bad lines go to a quarantine table.
 
-    _run(s, state_dir, handle, "append")
-    schema = (
-        "file_name string, line_no bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp"
-    )
-    return read_batches(spark, f"{state_dir}/ratings", schema).drop("batch_id")
+    Both are parts of one file sink, so that each line is parsed once and lands in one of them once.
+    """
+    state_dir = state_dir or fresh_work_dir(spark, "stream_rating_lines")
+    parsed = parse_rating_lines(file_stream(spark, source, "rating_lines", **opts)).withColumn("good", F.col("reason").isNull())
+    return good_ratings(append_to_files(parsed, f"{state_dir}/lines", f"{state_dir}/checkpoint", ["good"]).filter("good"))
 
 
 def rating_lines_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = "file_name string, line_no bigint, value string, reason string"
-    return read_batches(spark, f"{state_dir}/quarantine", schema).drop("batch_id")
+    """The bad lines of a ``rating_lines_ingest`` run, each with its reason."""
+    return rejected_lines(spark.read.parquet(f"{state_dir}/lines").filter("NOT good"))
 
 
 # --- item similarity ------------------------------------------------------------------
 
-_UI = "user_id bigint, item_id bigint, c bigint, s double, q double"
-_PAIRS = "item_a bigint, item_b bigint, support bigint, sxy double, sxx double, syy double"
-_ui_fold = summed_by_key(["user_id", "item_id"], ["c", "s", "q"])
-_pair_fold = summed_by_key(["item_a", "item_b"], ["support", "sxy", "sxx", "syy"])
-
-
-def _pair_deltas(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """Bilinear co-rating sums of left rows (item_a) with right rows (item_b > item_a);
-    without ``right``, of the pairs within ``left``.
-
-    The pairs are formed per user in hash blocks, so a user with many rows in the batch
-    or in the state is spread over many tasks.
-    """
-    if right is None:
-        pairs = pairs_within_key(left, "user_id", "item_id", ["c", "s", "q"])
-    else:
-        pairs = pairs_across(left, right, "user_id", "item_id", ["c", "s", "q"])
-    return pairs.select(
-        F.col("item_id_a").alias("item_a"), F.col("item_id_b").alias("item_b"),
-        (F.col("c_a") * F.col("c_b")).alias("support"),
-        (F.col("s_a") * F.col("s_b")).alias("sxy"),
-        (F.col("q_a") * F.col("c_b")).alias("sxx"),
-        (F.col("c_a") * F.col("q_b")).alias("syy"),
-    )
+# A user's ratings are dealt into this many blocks, and each pair of blocks is joined by a task of its own.
+USER_BLOCKS = 2
 
 
 def item_similarity(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     """Keep the co-rating cosine pair table current as ratings arrive.
 
-    Per (user, item) the state holds (c, s, q): rows, rating sum and sum of squares.
-    Pair sums are bilinear in these, so a batch adds, for each user it touches, the
-    pairs of its new rows with that user's full rows (new and old) plus the pairs of
-    old rows with new rows; no pair of two old rows is revisited. Each batch commits
-    its per-user deltas and its pair deltas; the current table sums the pair deltas.
+    The stream of ratings is joined to itself by user. Spark keeps the rows seen so far by
+    user, so a batch meets only the earlier rows of its own users. The pairs it finds land in a
+    file sink, and a second stream over that sink keeps the sums of every item pair. The cost
+    of a batch follows its rows and the pairs they form, not the size of the state.
     """
     state_dir = state_dir or fresh_work_dir(spark, "stream_item_similarity")
-    ui_log, pair_log = f"{state_dir}/user_items", f"{state_dir}/pair_sums"
-    s = file_stream(spark, source, "ratings", **opts)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(spark, pair_log, batch_id):
-            return
-        delta = user_item_stats(batch).persist()
-        if has_state(spark, ui_log, before=batch_id):
-            users = delta.select("user_id").distinct()
-            old = folded_rows(spark, ui_log, _UI, _ui_fold, before=batch_id).join(users, "user_id", "left_semi")
-            full = _ui_fold(old.unionByName(delta))
-            pairs = _pair_deltas(delta, full).unionByName(_pair_deltas(old, delta))
-        else:
-            pairs = _pair_deltas(delta)
-        sums = pairs.groupBy("item_a", "item_b").agg(
-            *[F.sum(c).alias(c) for c in ("support", "sxy", "sxx", "syy")]
-        )
-        commit_batch(delta, ui_log, batch_id)
-        commit_batch(sums, pair_log, batch_id)
-        delta.unpersist()
-
-    _run(s, state_dir, handle, "append")
-    compact(spark, ui_log, _UI, _ui_fold)
-    compact(spark, pair_log, _PAIRS, _pair_fold)
-    totals = folded_rows(spark, pair_log, _PAIRS, _pair_fold)
-    return totals.select(
+    rows = file_stream(spark, source, "ratings", **opts).filter(F.col("rating").isNotNull())
+    own = F.pmod(F.xxhash64("item_id"), F.lit(USER_BLOCKS))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(USER_BLOCKS - 1).cast("long")))
+    a = rows.select(F.col("user_id").alias("user_a"), F.col("item_id").alias("item_a"), F.col("rating").alias("x"), own.alias("block_a"), every.alias("other_a"))
+    b = rows.select(F.col("user_id").alias("user_b"), F.col("item_id").alias("item_b"), F.col("rating").alias("y"), own.alias("block_b"), every.alias("other_b"))
+    meet = "user_a = user_b AND block_a = other_b AND other_a = block_b AND item_a < item_b"
+    pairs = a.join(b, F.expr(meet)).select("item_a", "item_b", "x", "y")
+    append_to_files(pairs, f"{state_dir}/co_ratings", f"{state_dir}/co_ratings_checkpoint")
+    found = spark.readStream.schema(pairs.schema).parquet(f"{state_dir}/co_ratings")
+    sums = [F.count(F.lit(1)).alias("support"), *[F.sum(F.col(p) * F.col(q)).alias(f"s{p}{q}") for p, q in ("xy", "xx", "yy")]]
+    state = "support: bigint, sxy: double, sxx: double, syy: double"
+    table = running_aggregate(found, ["item_a", "item_b"], sums, state, state_dir)
+    return table.select(
         "item_a", "item_b", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "support"
     )
 
@@ -256,8 +191,6 @@ def item_similarity(spark: SparkSession, source: str, state_dir: str | None = No
 # --- daily counts with a watermark ----------------------------------------------------
 
 DAY_SECONDS = 86400
-_COUNTS = "day bigint, item_id bigint, n bigint"
-_counts_fold = summed_by_key(["day", "item_id"], ["n"])
 
 
 def daily_item_counts(
@@ -265,69 +198,36 @@ def daily_item_counts(
 ) -> DataFrame:
     """Ratings per item per UTC day of rated_at, dropping rows that arrive too late.
 
-    Rows are delivered in load order; rows of one ``loaded_at`` form one delivery. The
-    watermark before a delivery is the greatest rated_at of all earlier deliveries minus
-    ``delay_days``; a row whose day window ends at or before it is dropped. A micro-batch
-    may hold many deliveries: their watermarks come from a running maximum over the
-    batch's distinct load hours (one row per hour), continued from the batches before.
-    A delivery may also span micro-batches: the maximum of the newest load hour is kept
-    apart from that of earlier hours, so the result does not depend on the batching.
-    A window is emitted to ``<state_dir>/emitted`` once the watermark passes its end.
+    Rows of one ``loaded_at`` form one delivery. The watermark before a delivery is the
+    greatest rated_at of all earlier deliveries minus ``delay_days``; a row whose day window
+    ends at or before it is dropped. Counts are kept by delivery, day and item, so the result
+    does not depend on how deliveries fall into batches. The watermarks come from a running
+    maximum over the deliveries, one row for each load hour.
+
+    Windows that the watermark has passed are appended to ``<state_dir>/emitted``, each once.
     Returns every window with a kept row: emitted ones and those still open.
     """
     state_dir = state_dir or fresh_work_dir(spark, "stream_daily_item_counts")
-    counts_log, emitted_log = f"{state_dir}/counts", f"{state_dir}/emitted"
     delay = delay_days * DAY_SECONDS
-    s = file_stream(spark, source, "ratings", **opts)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(spark, counts_log, batch_id):
-            return
-        # Each committed batch records the newest load hour so far, the greatest rated_at in it
-        # and the greatest in all hours before it.
-        last = latest_ref(spark, counts_log, before=batch_id)
-        old_hour, old_in, old_before = json.loads(last["info"]) if last and last["info"] else (None, None, None)
-        rows = batch.select("item_id", "loaded_at", F.unix_timestamp("rated_at").alias("t"))
-        hours = rows.groupBy("loaded_at").agg(F.max("t").alias("m"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        hour = F.unix_timestamp("loaded_at")
-        known_in = F.when(hour > F.lit(old_hour).cast("long"), F.lit(old_in).cast("long"))
-        seen = F.greatest(F.max("m").over(earlier), known_in, F.lit(old_before).cast("long"))
-        marks = hours.select("loaded_at", (seen - F.lit(delay)).alias("wm"), "m").persist()
-        day = F.floor(F.col("t") / DAY_SECONDS) * DAY_SECONDS
-        kept = (
-            rows.filter(F.col("t").isNotNull())
-            .join(marks.select("loaded_at", "wm"), "loaded_at")
-            .withColumn("day", day)
-            .filter(F.col("wm").isNull() | (F.col("day") + F.lit(DAY_SECONDS) > F.col("wm")))
-        )
-        delta = kept.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("n"))
-        newest = marks.agg(F.max(F.struct(hour.alias("hour"), "m", "wm"))).first()[0]
-        new_hour, new_in, new_before = old_hour, old_in, old_before
-        if newest is not None and (old_hour is None or newest.hour >= old_hour):
-            maxima = [newest.m, old_in if newest.hour == old_hour else None]
-            new_hour, new_in = newest.hour, max((m for m in maxima if m is not None), default=None)
-            new_before = None if newest.wm is None else newest.wm + delay
-        # Rows of the newest hour may still arrive, so windows close by the hours before it.
-        old_wm = None if old_before is None else old_before - delay
-        new_wm = None if new_before is None else new_before - delay
-        if new_wm is not None and (old_wm is None or new_wm > old_wm):
-            closing = F.col("day") + F.lit(DAY_SECONDS) <= F.lit(new_wm)
-            if old_wm is not None:
-                closing = closing & (F.col("day") + F.lit(DAY_SECONDS) > F.lit(old_wm))
-            everything = folded_rows(spark, counts_log, _COUNTS, _counts_fold, before=batch_id)
-            final = (
-                everything.unionByName(delta)
-                .filter(closing)
-                .groupBy("day", "item_id").agg(F.sum("n").alias("n"))
-            )
-            commit_batch(final, emitted_log, batch_id)
-        commit_batch(delta, counts_log, batch_id, info=json.dumps([new_hour, new_in, new_before]))
-        marks.unpersist()
-
-    _run(s, state_dir, handle, "append")
-    compact(spark, counts_log, _COUNTS, _counts_fold)
-    totals = folded_rows(spark, counts_log, _COUNTS, _counts_fold)
-    return totals.select(
-        F.timestamp_seconds("day").alias("window_start"), "item_id", F.col("n").cast("long")
+    rated = F.unix_timestamp("rated_at")
+    rows = file_stream(spark, source, "ratings", **opts).select(
+        "loaded_at", (F.floor(rated / DAY_SECONDS) * DAY_SECONDS).alias("day"), "item_id", rated.alias("t")
+    )
+    aggs = [F.count(F.lit(1)).alias("n"), F.max("t").alias("latest")]
+    kept = running_aggregate(rows, ["loaded_at", "day", "item_id"], aggs, "n: bigint, latest: bigint", state_dir)
+    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = kept.groupBy("loaded_at").agg(F.max("latest").alias("latest")).select(
+        "loaded_at", (F.max("latest").over(earlier) - F.lit(delay)).alias("watermark")
     )
+    end = F.col("day") + F.lit(DAY_SECONDS)
+    in_time = kept.join(marks, "loaded_at").filter(F.col("day").isNotNull() & (F.col("watermark").isNull() | (end > F.col("watermark"))))
+    counts = in_time.groupBy("day", "item_id").agg(F.sum("n").alias("n"))
+    # More rows of the newest delivery may still come, so windows close by the deliveries before it.
+    passed = marks.agg(F.max("watermark")).first()[0]
+    if passed is not None:
+        emitted = f"{state_dir}/emitted"
+        closed = counts.filter(end <= F.lit(passed))
+        if path_exists(spark, emitted):
+            closed = closed.join(spark.read.schema(counts.schema).parquet(emitted), ["day", "item_id"], "left_anti")
+        closed.write.mode("append").parquet(emitted)
+    return counts.select(F.timestamp_seconds("day").alias("window_start"), "item_id", "n")
