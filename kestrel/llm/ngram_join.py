@@ -41,6 +41,7 @@ MARKED_BITS = 1 << 25
 WIDE_FRAGMENTS = 4
 SKETCH_BITS = 512
 CROWD = 32  # groups under one fragment hash, beyond which sets meet by their rarest n-grams
+COUNTERS = 1 << 20
 _STEP = 1.5  # ratio of the sizes at the two ends of a size class
 
 
@@ -64,11 +65,12 @@ def _fragments(grams: np.ndarray, size_class: int, percent: int) -> np.ndarray:
 
 def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """The fragment hashes by which a set meets all sets that may be alike."""
-    size_class = int(math.log(len(grams)) / math.log(_STEP) + 1e-9)
-    keys = [_fragments(grams, size_class, percent)]
-    if len(grams) * 100 >= math.floor(_STEP ** (size_class + 1)) * percent:  # larger partners may be in the next class
-        keys.append(_fragments(grams, size_class + 1, percent))
-    return np.concatenate(keys)
+    def size_class(size: float) -> int:
+        return int(math.log(size) / math.log(_STEP) + 1e-9)
+
+    # Larger partners, up to 100 / percent times this size, may be in the classes above.
+    classes = range(size_class(len(grams)), size_class(len(grams) * 100 / percent) + 1)
+    return np.concatenate([_fragments(grams, each, percent) for each in classes])
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
@@ -210,24 +212,42 @@ def _near_members(members: DataFrame, end: str, sketches: DataFrame, percent: in
     return best.select(F.least("set", "best.other").alias("a"), F.greatest("set", "best.other").alias("b"))
 
 
+def _holders(parts: DataFrame) -> np.ndarray:
+    """About how many sets hold an n-gram, by its last bits: never too few, and equal for all who ask."""
+    spots = parts.select(F.explode("grams").alias("gram")).groupBy(F.col("gram").bitwiseAND(COUNTERS - 1).alias("spot"))
+    found = spots.agg(F.count(F.lit(1)).alias("count")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["spot"].to_numpy()] = found["count"].to_numpy()
+    return counts
+
+
 def _rarest_grams(parts: DataFrame, percent: int) -> DataFrame:
     """(key, set, reach): the n-grams by which sets meet all that are alike, from their wide fragments.
 
-    All n-grams are ordered by the number of sets that hold them. If two sets are alike, the first
+    All n-grams are ordered by about how many sets hold them. If two sets are alike, the first
     n-gram that they share has at least the least possible overlap behind it in both, itself
     included. So each set needs only its first n-grams, and ``reach`` says for how large a partner
-    there is still enough behind one: ``percent`` times the partner's size at most.
+    there is still enough behind one: ``percent`` times the partner's size at most. This holds in
+    any order that all sets share, so ``COUNTERS`` counters are enough to make it.
     """
-    grams = parts.select("set", "n", F.explode("grams").alias("gram"))
-    held = grams.join(grams.groupBy("gram").agg(F.count("*").alias("holders")), "gram")
-    ordered = held.groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("order"))
-    least_shared = F.ceil(F.col("n") * percent / 100).cast("int")
-    first = F.slice("order", F.lit(1), F.col("n").cast("int") - least_shared + 1)
-    return (
-        ordered.select("set", "n", F.posexplode(first).alias("before", "at"))
-        .filter("at.holders > 1")
-        .select(F.col("at.gram").alias("key"), "set", (100 * F.col("n") - (100 + percent) * F.col("before")).alias("reach"))
-    )
+    counters = parts.sparkSession.sparkContext.broadcast(_holders(parts))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[list] = [[], [], []]
+            for name, grams in zip(batch["set"].to_pylist(), batch["grams"]):
+                held = grams.values.to_numpy(zero_copy_only=False)
+                holders, n = counters.value[held & (COUNTERS - 1)], len(held)
+                first = np.lexsort((held, holders))[: n - -(-n * percent // 100) + 1]
+                before = np.flatnonzero(holders[first] > 1)
+                rows[0].append(held[first[before]])
+                rows[1].append(np.full(len(before), name))
+                rows[2].append(100 * n - (100 + percent) * before)
+            columns = [pa.array(np.concatenate(column) if column else [], pa.int64()) for column in rows]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "set", "reach"])
+
+    whole = parts.groupBy("set").agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    return written(whole.mapInArrow(read, "key bigint, set bigint, reach bigint"), "ngram_rarest")
 
 
 def _placed(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _MIX = [np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 class WordHashes(dict):
     """A cache of 64-bit word hashes; ``of`` looks up a list of words."""
 
-    most = 400_000
+    most = 120_000  # about 16 MB in each worker
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh64_intdigest(word)

@@ -106,6 +106,8 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, size, percent,
             for _ in range(chance.randrange(0, 2 + len(base) // 25)):
                 copy[chance.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
+        # A text that lies whole in a longer one, about as similar as the threshold asks.
+        texts.append(" ".join(base + words(chance, len(base) * (100 - percent) // percent)))
     sets = [{tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} for w in map(str.split, texts)]
     group = list(range(len(texts)))
     for a in range(len(texts)):
