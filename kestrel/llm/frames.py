@@ -11,7 +11,7 @@ from kestrel.session import fresh_work_dir
 
 # Texts are handled in slices of about this many characters, which bounds a task's memory
 # whatever the lengths in an Arrow batch. One text is never cut.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
