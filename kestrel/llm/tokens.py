@@ -33,14 +33,16 @@ class _Slots(dict):
 
 
 class CachedEncoder:
-    """Encodes texts without special tokens; their strings in a text are ordinary text.
+    """Encodes texts as the library does with ``add_special_tokens=False``.
 
+    A special token's string in a text becomes that token. Such texts are encoded whole, as the
+    token also decides how the text around it is split.
     ``cached_chars`` bounds the text held by the cache, which starts anew beyond it.
     """
 
     def __init__(self, path: str, cached_chars: int = 6_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached_chars = cached_chars
         self._clear()
 
@@ -54,7 +56,10 @@ class CachedEncoder:
             self._clear()
         slot_of, picks, bounds = self.slots.__getitem__, [], [0]
         for text in texts:
-            parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
+            if any(token in text for token in self.special):
+                parts = [text]
+            else:
+                parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
             picks.append(slot_of((parts[0],)))
             picks.extend(map(slot_of, parts[1:]))
             bounds.append(len(picks))
