@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from kestrel.functions.names import last_line_name
 from kestrel.functions.text import ascii_only, drop_replacement_chars
@@ -88,3 +88,32 @@ def user_ratings(ratings: DataFrame, titles: DataFrame, user_id: int) -> DataFra
     mine = ratings.filter(F.col("user_id") == F.lit(user_id))
     names = names_for(mine, titles)
     return attach_names(mine, names).select("item_id", "name", "rating", "rated_at")
+
+
+def best_rated_by_genre(ratings: DataFrame, titles: DataFrame, min_support: int = 50, k: int = 10) -> DataFrame:
+    """(genre, rank, item_id, name, avg_rating, n): each genre's ``k`` best-rated items with more than ``min_support`` ratings.
+
+    Ratings outside 1 to 5 do not count. Names and genres come from an item's last catalogue line.
+    """
+    rated = ratings.filter(F.col("rating").between(1, 5)).groupBy("item_id").agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n"))
+    lines = titles.groupBy("item_id").agg(F.max_by(F.struct("name", "genres"), "line_no").alias("line"))
+    genre = F.explode(F.array_distinct("line.genres")).alias("genre")
+    listed = rated.filter(F.col("n") > min_support).join(lines, "item_id").select(genre, "item_id", "line.name", "avg_rating", "n")
+    order = Window.partitionBy("genre").orderBy(F.desc("avg_rating"), F.desc("n"), "item_id")
+    top = listed.filter(F.col("genre").isNotNull()).withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    return top.select("genre", "rank", "item_id", ascii_only(F.col("name")).alias("name"), "avg_rating", "n")
+
+
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """(cohort, months_later, n_users, share): of the users who began in a month, how many rate in each later month.
+
+    Months are those of ``rated_at`` in UTC, whatever the session's time zone.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_timestamp("rated_at") / 86400).cast("int"))
+    active = ratings.filter(F.col("rated_at").isNotNull()).select("user_id", F.trunc(day, "month").alias("month")).distinct()
+    joined = active.join(active.groupBy("user_id").agg(F.min("month").alias("cohort")), "user_id")
+    later = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    counts = joined.groupBy("cohort", later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("n_users"))
+    # Everyone of a cohort is active in its own month.
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_later", "n_users", (F.col("n_users") / everyone).alias("share"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahrenheit, two_decimals
 
@@ -87,6 +87,28 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
+def climate_report(readings: DataFrame) -> DataFrame:
+    """(station_id, month, avg_high_f, avg_low_f, rain_mm) from readings that passed their quality check.
+
+    A day's high is its greatest TMAX, its low the least TMIN, its rain the greatest PRCP, so
+    repeated readings change nothing. A month averages its daily highs and lows and adds up its rain.
+    """
+    good = valid_readings(readings).filter(~F.isnan("value") & (F.coalesce("q_flag", F.lit("")) == ""))
+
+    def of(element: str) -> Column:
+        return F.when(F.col("element").contains(element), F.col("value"))
+
+    daily = good.groupBy("station_id", "obs_date").agg(
+        F.max(of("TMAX")).alias("high"), F.min(of("TMIN")).alias("low"), F.max(of("PRCP")).alias("rain")
+    )
+    some = F.coalesce("high", "low", "rain").isNotNull()
+    return daily.filter(some).groupBy("station_id", F.trunc("obs_date", "month").alias("month")).agg(
+        F.avg(tenths_celsius_to_fahrenheit(F.col("high"))).alias("avg_high_f"),
+        F.avg(tenths_celsius_to_fahrenheit(F.col("low"))).alias("avg_low_f"),
+        (F.sum("rain") * 0.1).alias("rain_mm"),
+    )
+
+
 # --- purchases ----------------------------------------------------------------------
 
 def customer_totals(purchases: DataFrame) -> DataFrame:

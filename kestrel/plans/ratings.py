@@ -92,6 +92,23 @@ SELECT file_name, line_no, value, reason FROM r WHERE reason IS NOT NULL
 """
 
 
+BEST_RATED_BY_GENRE_SQL = """
+WITH n AS (SELECT item_id, avg(rating) AS avg_rating, count(*) AS n FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY item_id),
+t AS (SELECT item_id, name, genres FROM titles QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) = 1),
+g AS (SELECT item_id, name, unnest(list_distinct(genres)) AS genre FROM t)
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, n DESC, item_id) AS INTEGER) AS rank,
+       item_id, regexp_replace(name, '[^\\x00-\\x7F]', '', 'g') AS name, avg_rating, n
+FROM g JOIN n USING (item_id) WHERE n > 50 QUALIFY rank <= 10
+"""
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', rated_at))::DATE AS month FROM ratings WHERE rated_at IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM a),
+n AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS n_users FROM c GROUP BY ALL)
+SELECT cohort, months_later, n_users, n_users / first_value(n_users) OVER (PARTITION BY cohort ORDER BY months_later) AS share FROM n
+"""
+
+
 def ratings_counter(spark: SparkSession, root: str) -> DataFrame:
     """Rows per rating value, ordered by value, NULL first."""
     return ops.rating_histogram(read_table(spark, root, "ratings"))
@@ -139,3 +156,13 @@ def rating_lines_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The raw lines that fail validation, each with its first failing reason."""
     return rejected_lines(parse_rating_lines(read_table(spark, root, "rating_lines")))
 
+
+
+def best_rated_by_genre(spark: SparkSession, root: str, min_support: int = 50, k: int = 10) -> DataFrame:
+    """Each genre's best-rated items, leaving out items with few ratings."""
+    return ops.best_rated_by_genre(read_table(spark, root, "ratings"), read_table(spark, root, "titles"), min_support, k)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who began in each month still rate in every later month."""
+    return ops.user_retention(read_table(spark, root, "ratings"))

@@ -49,3 +49,21 @@ def max_temperatures(spark: SparkSession, root: str) -> DataFrame:
 def temperature_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Both extremes per station in one aggregation."""
     return tabular.temperature_extremes(read_table(spark, root, "readings"))
+
+
+CLIMATE_REPORT_SQL = """
+WITH d AS (
+  SELECT station_id, obs_date, max(value) FILTER (contains(element, 'TMAX')) AS high,
+         min(value) FILTER (contains(element, 'TMIN')) AS low, max(value) FILTER (contains(element, 'PRCP')) AS rain
+  FROM readings WHERE value IS NOT NULL AND NOT isnan(value) AND value <> -9999 AND coalesce(q_flag, '') = ''
+  GROUP BY station_id, obs_date
+)
+SELECT station_id, date_trunc('month', obs_date)::DATE AS month, avg(high * 0.1 * 1.8 + 32.0) AS avg_high_f,
+       avg(low * 0.1 * 1.8 + 32.0) AS avg_low_f, sum(rain) * 0.1 AS rain_mm
+FROM d WHERE coalesce(high, low, rain) IS NOT NULL GROUP BY ALL
+"""
+
+
+def climate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Average high, average low and rainfall of every station and month."""
+    return tabular.climate_report(read_table(spark, root, "readings"))
