@@ -9,7 +9,8 @@ columns. Elements that a browser does not show are left out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from html.parser import HTMLParser
 
@@ -30,22 +31,32 @@ BLOCKS = SPACED | set(
 )
 # What may stand in a head. Any other opening tag, and text, ends a head that has no end tag.
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
-# An opening tag ends these open elements, searched up to the nearest element of the second set.
+# Tags inside a table's cell or caption do not end what lies around it, except those of the table's own parts.
+CELLS = {"td", "th", "caption", "table"}
+TABLE_PARTS = CELLS | {"tbody", "tfoot", "thead", "tr"}
+# An opening tag ends these open elements, as far as they lie inside the nearest element of the second set.
 IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol"}),
-    "dt": ({"dt", "dd"}, {"dl"}),
-    "dd": ({"dt", "dd"}, {"dl"}),
+    "li": ({"li"}, {"ul", "ol"} | CELLS),
+    "dt": ({"dt", "dd"}, {"dl"} | CELLS),
+    "dd": ({"dt", "dd"}, {"dl"} | CELLS),
     "td": ({"td", "th"}, {"table", "tr"}),
     "th": ({"td", "th"}, {"table", "tr"}),
     "tr": ({"tr", "caption"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
-    "thead": ({"caption"}, {"table"}),
+    "caption": (TABLE_PARTS - {"table"}, {"table"}),
+    "tbody": (TABLE_PARTS - {"table"}, {"table"}),
+    "tfoot": (TABLE_PARTS - {"table"}, {"table"}),
+    "thead": (TABLE_PARTS - {"table"}, {"table"}),
     "body": ({"head"}, {"html"}),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
-    "select": ({"select"}, {"td", "th", "table"}),
+    "select": ({"select"}, CELLS),
 }
+# Input fields that show no text of their own.
+TEXTLESS_INPUTS = set("checkbox color file hidden password radio range".split())
+# Lists nested deeper are not indented further, and wider columns are not padded: both would let the text
+# grow with the square of the page.
+DEEPEST_INDENT = 20
+WIDEST_COLUMN = 200
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -118,6 +129,7 @@ class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each kind of element stands
         self.unseen: list[int] = []  # depths of open elements that are not shown
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []
@@ -134,11 +146,12 @@ class PageText(HTMLParser):
         if tag == "textarea":
             self.set_cdata_mode(tag)
         hidden = tag in UNSEEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
-        hidden = hidden or (tag in UNDRAWN and "svg" in self.open)
+        hidden = hidden or (tag in UNDRAWN and bool(self.depths["svg"]))
         if tag in VOID:
             if not self.unseen and not hidden:
                 self._void(tag, given)
             return
+        self.depths[tag].append(len(self.open))
         self.open.append(tag)
         if hidden:
             self.unseen.append(len(self.open))
@@ -164,15 +177,15 @@ class PageText(HTMLParser):
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
             self.flows.append(Flow())
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
-        elif tag in self.open:
-            self._close(len(self.open) - self.open[::-1].index(tag) - 1)
+        else:
+            around = {"table"} - {tag} if tag in TABLE_PARTS else CELLS
+            if self._nearest([tag]) > self._nearest(around):
+                self._close(self._nearest([tag]))
 
     def handle_data(self, data: str) -> None:
         if self.unseen and data.strip(" \t\n\r\f"):
@@ -180,33 +193,38 @@ class PageText(HTMLParser):
         if self.cdata_elem == "textarea":
             data = unescape(data).removeprefix("\n")
         if not self.unseen and self._is_drawn():
-            self.flows[-1].write(data, "  " * len(self.items), bool(self.pre))
+            self.flows[-1].write(data, self._indent(), bool(self.pre))
+
+    def _indent(self) -> str:
+        return "  " * min(len(self.items), DEEPEST_INDENT)
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element among ``tags``, -1 without one."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
 
     def _is_block(self, tag: str) -> bool:
-        return tag in BLOCKS or tag == "textarea" or (tag in DRAWN_TEXT and "svg" in self.open)
+        return tag in BLOCKS or tag == "textarea" or (tag in DRAWN_TEXT and bool(self.depths["svg"]))
 
     def _is_drawn(self) -> bool:
         """Whether text here is shown: in a drawing, only that of its text elements is."""
-        if "svg" not in self.open:
-            return True
-        return next(tag for tag in reversed(self.open) if tag == "svg" or tag in DRAWN_TEXT) != "svg"
+        return not self.depths["svg"] or self._nearest(DRAWN_TEXT) > self._nearest(["svg"])
 
     def _leave_head(self) -> None:
         if self.open and self.open[-1] == "head":
             self._close(len(self.open) - 1)
 
     def _imply_ends(self, tag: str) -> None:
-        ends, limits = IMPLIED_ENDS.get(tag, ({"p"}, {"td", "th", "li", "table"}) if tag in BLOCKS else ((), ()))
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth] in limits or not ends:
-                return
-            if self.open[depth] in ends:
-                return self._close(depth)
+        ends, around = IMPLIED_ENDS.get(tag, ({"p"}, {"li"} | CELLS) if tag in BLOCKS else ((), ()))
+        while (depth := self._nearest(ends)) > self._nearest(around):
+            self._close(depth)
+        if tag in ("td", "th") and self._nearest(["table"]) > self._nearest(["tr"]):
+            self.handle_starttag("tr", [])
 
     def _close(self, depth: int) -> None:
         """End all elements from ``depth`` of the stack on."""
         while len(self.open) > depth:
             tag, hidden = self.open.pop(), bool(self.unseen)
+            self.depths[tag].pop()
             if self.unseen and self.unseen[-1] > len(self.open):
                 self.unseen.pop()
             if hidden:
@@ -230,7 +248,7 @@ class PageText(HTMLParser):
 
     def _choose(self, choices: Choices) -> None:
         """Write the options that are shown, those of a list box on lines of their own."""
-        flow, indent = self.flows[-1], "  " * len(self.items)
+        flow, indent = self.flows[-1], self._indent()
         for text in choices.shown():
             if choices.all_shown:
                 flow.end_line()
@@ -245,6 +263,11 @@ class PageText(HTMLParser):
             self._new_block("p")
         elif tag == "img" and given.get("alt"):
             self.handle_data(given["alt"])
+        elif tag == "input":
+            kind = (given.get("type") or "text").strip().lower()
+            shown = given.get("alt" if kind == "image" else "value")
+            if shown and kind not in TEXTLESS_INPUTS:
+                self.handle_data(f" {shown} ")
 
     def _new_block(self, tag: str) -> None:
         self.flows[-1].end_line()
@@ -258,13 +281,13 @@ class PageText(HTMLParser):
             self.items[-1] = number + 1
 
     def _lay_out(self, rows: list[list[list[str]]]) -> None:
-        """Write table rows with each column as wide as its widest cell."""
+        """Write table rows with each column as wide as its widest cell, up to a limit."""
         widths: list[int] = []
         for row in rows:
             widths += [0] * (len(row) - len(widths))
             for column, cell in enumerate(row[:-1]):
-                widths[column] = max([widths[column], *map(len, cell)])
-        flow, indent = self.flows[-1], "  " * len(self.items)
+                widths[column] = min(WIDEST_COLUMN, max([widths[column], *map(len, cell)]))
+        flow, indent = self.flows[-1], self._indent()
         for row in rows:
             for height in range(max(map(len, row), default=0)):
                 cells = [cell[height] if height < len(cell) else "" for cell in row]
