@@ -77,20 +77,23 @@ def format_conversations(df: DataFrame, trained_role: str = "assistant") -> Data
     return whole.withColumn("identical", read_back == F.col("source")).drop("source")
 
 
-def conversation_digests(formatted: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Per conversation, as read back from ``formatted``: turns, learnt text and their hashes."""
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Per conversation, as read back from ``formatted``: turns, the text under ``loss_spans`` and their hashes."""
+    under_mask = F.transform(
+        "loss_spans",
+        lambda span: _unescaped(F.col("formatted").substr((span.start + 1).cast("int"), span.length.cast("int"))),
+    )
     read = formatted.select(
         "conv_id", "identical", F.char_length("formatted").cast("long").alias("formatted_chars"),
-        parsed_turns(F.col("formatted")).alias("turns"),
+        parsed_turns(F.col("formatted")).alias("turns"), F.array_join(under_mask, "").alias("learnt"),
     )
     everything = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda turn: turn.role == trained_role), lambda turn: turn.text), "")
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(everything, 256).alias("turns_sha256"),
-        F.char_length(learnt).cast("long").alias("loss_chars"),
-        F.sha2(learnt, 256).alias("loss_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
         "identical",
     )

@@ -1,7 +1,9 @@
 """Operators against brute force, exact round trips and held-out accuracy, on small made-up inputs."""
 
+import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -163,6 +165,19 @@ def test_formatted_conversations_read_back(spark):
         assert spans == [t.text.replace("\\", "") for t in r.turns if t.role == "assistant"]
 
 
+def test_learnt_text_is_what_the_loss_spans_cover(spark):
+    # Made-up turns, some of them like the template's own control strings.
+    said = [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]"), ("user", "é"), ("assistant", "[\\INST 🙂"), ("assistant", "")]
+    df = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(said)], "conv_id bigint, turn bigint, role string, text string")
+    formatted = chat.format_conversations(df)
+    learnt = "".join(text for role, text in said if role == "assistant")
+    row = chat.conversation_digests(formatted).first()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (5, len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+    unmasked = formatted.withColumn("loss_spans", F.slice("loss_spans", 1, 0))
+    assert chat.conversation_digests(unmasked).first().loss_chars == 0
+
+
 def test_page_layout():
     page = (
         "<head><title>no</title></head><h1>Top</h1><p>One <b>two</b>\n three<p>Next<script>no()</script><div hidden>no</div>"
@@ -172,6 +187,27 @@ def test_page_layout():
     assert page_text(page) == wanted
 
 
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        ("<table><td>a<tr><td>b</table>", "a\nb"),
+        ("<div><table><tr><td>a</div>b</td><td>c</td>", "ab  c"),
+        ("<ul><li>x<table><tr><td><li>y<td>z</table><li>w</ul>", "- x\n\n  - y    z\n\n- w"),
+        ("<table><thead><tr><th>h<th>i<tbody><tr><td>1<td>2</table>end", "h  i\n1  2\n\nend"),
+        ("<table><caption>top<td>a<td>b</table>", "top\na  b"),
+    ],
+)
+def test_cells_stay_apart_without_all_their_tags(page, wanted):
+    assert page_text(page) == wanted
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<ul><li>", "<p><b>", "<div></span>"])
+def test_deep_nesting_takes_linear_work(tags):
+    start = time.process_time()
+    assert page_text(tags * 100_000 + "x").endswith("x")
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("start", ["<p>Hello", "Hello", "<body>Hello", "</head>Hello", "<noscript><p>no</noscript><div>Hello"])
 def test_a_head_ends_without_its_end_tag(start):
     assert page_text(f"<html><head>\n<title>no</title><meta name=a><style>no</style>\n{start}<p>you") == "Hello\n\nyou"
@@ -188,6 +224,7 @@ def test_a_head_ends_without_its_end_tag(start):
         ("<select hidden><option>no</select><p>yes", "yes"),
         ("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><style>no</style><g> no <text>1<tspan>0</tspan></text>"
          "<text>20<title>no</title></text></g></svg>end", "10\n20\nend"),
+        ("Go <input type=submit value='Send it'><input type=hidden value=no><input type=image alt=map><input value=typed>", "Go Send it map typed"),
         ("<svg><foreignObject><p>a<p>b</foreignObject></svg>", "a\n\nb"),
     ],
 )
