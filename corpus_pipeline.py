@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kestrel.llm import decontaminate, jobs, line_dedup, ngram_join, packing, quality
 from kestrel.llm.frames import keep_ids, written
 
+ROW = "row_number_"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row, as rows may have no id or share one."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline_numbered")
+
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts; rows without an id go."""
-    labels = jobs.table(spark, sf_dir, "labels").filter(~jobs.held_out(F.col("doc_id")))
-    scores = quality.quality_scores(docs, labels)
-    return keep_ids(docs, scores.filter(F.col("score") >= jobs.ACCEPTED_SCORE).select("doc_id"))
+    """Keep the documents that the quality classifier accepts, each row by its own text."""
+    rows = numbered(docs)
+    labels = jobs.table(spark, sf_dir, "labels").filter(~jobs.held_out(F.col("doc_id"))).select("doc_id", "quality")
+    scores = quality.quality_scores(rows, rows.select("doc_id", ROW).join(labels, "doc_id"), id_col=ROW)
+    return keep_ids(rows, scores.filter(F.col("score") >= jobs.ACCEPTED_SCORE).select(ROW), ROW).drop(ROW)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +43,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    groups = ngram_join.similar_documents(docs)
-    return keep_ids(docs, groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    """Keep one row, that with the smallest id, of each group of near duplicates; one without an id comes last."""
+    rows = numbered(docs)
+    groups = ngram_join.similar_documents(rows, id_col=ROW).join(rows.select("doc_id", ROW), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    return keep_ids(rows, groups.groupBy("component_id").agg(first.alias(ROW)).select(ROW), ROW).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
