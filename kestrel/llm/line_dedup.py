@@ -1,10 +1,10 @@
 """Removes lines that an earlier document already holds.
 
 Documents are taken in batches of ascending id. The line hashes seen so far lie in sorted
-runs: each batch's distinct hashes are merge-joined with the runs, those not found are
-written as a new run, and when a level has ``fanout`` runs they are merged into one run
-of the next level. A batch therefore reads few runs, whatever the number of batches, and
-a line's first holder is known without sorting all lines at once.
+runs, each stored in buckets of hashes. A batch's distinct hashes are merge-joined with one run
+after another, bucket by bucket, and those not found are written as a new run. When a level has
+``fanout`` runs, they are merged into one run of the next level, again bucket by bucket. A batch
+therefore reads few runs, whatever the number of batches, and no run is ever shuffled.
 
 Texts stay out of this: hashes carry a line's position, and only the positions to drop
 are joined back to the documents.
@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.llm.frames import ascii_lower, written
+from kestrel.session import fresh_work_dir, shuffle_partitions
 
 # Stripped from both ends of a line before it is compared: space, tab to carriage return.
 LINE_BLANKS = " \t\n\x0b\x0c\r"
@@ -36,8 +37,30 @@ def line_keys(df: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+HASHES = ["hash_a", "hash_b"]
+
+
 def _sorted_run(hashes: DataFrame) -> DataFrame:
-    return written(hashes.sortWithinPartitions("hash_a", "hash_b"), "line_runs")
+    """``hashes`` written in sorted buckets, as many as a shuffle has partitions, and read back.
+
+    ``hashes`` comes from a shuffle or join on them, so each bucket is written by one task as one file.
+    """
+    spark = hashes.sparkSession
+    path = fresh_work_dir(spark, "line_runs")
+    name = f"line_run_{path.rsplit('/', 1)[1]}"
+    buckets = min(shuffle_partitions(spark), 100_000)  # the most that Spark allows
+    hashes.write.bucketBy(buckets, *HASHES).sortBy(*HASHES).option("path", path).saveAsTable(name)
+    run = spark.table(name)
+    # Only the catalogue's entry goes. The files stay, and ``run`` knows them and their buckets.
+    run.schema
+    spark.sql(f"DROP TABLE {name}")
+    return run
+
+
+def _merged(run: DataFrame, other: DataFrame) -> DataFrame:
+    """Two runs without common hashes as one."""
+    both = run.join(other.withColumnRenamed("first", "other_first").hint("merge"), HASHES, "full")
+    return both.select(*HASHES, F.coalesce("first", "other_first").alias("first"))
 
 
 def repeated_lines(lines: DataFrame, batches: int, fanout: int) -> DataFrame:
@@ -50,11 +73,10 @@ def repeated_lines(lines: DataFrame, batches: int, fanout: int) -> DataFrame:
             .groupBy("hash_a", "hash_b")
             .agg(F.min("id").alias("first_here"), F.max("id").alias("last_here"))
         )
-        runs = [run for level in levels for run in level]
-        if runs:
-            keys = keys.join(reduce(DataFrame.union, runs), ["hash_a", "hash_b"], "left")
-        else:
-            keys = keys.withColumn("first", F.lit(None).cast(lines.schema["id"].dataType))
+        keys = keys.withColumn("first", F.lit(None).cast(lines.schema["id"].dataType))
+        for run in (run for level in levels for run in level):
+            keys = keys.join(run.withColumnRenamed("first", "found").hint("merge"), HASHES, "left")
+            keys = keys.withColumn("first", F.coalesce("first", "found")).drop("found")
         found = _sorted_run(
             keys.select(
                 "hash_a",
@@ -72,7 +94,7 @@ def repeated_lines(lines: DataFrame, batches: int, fanout: int) -> DataFrame:
             if len(levels[level]) == fanout and batch + 1 < batches:
                 if level + 1 == len(levels):
                     levels.append([])
-                levels[level + 1].append(_sorted_run(reduce(DataFrame.union, levels[level])))
+                levels[level + 1].append(_sorted_run(reduce(_merged, levels[level])))
                 levels[level] = []
     return reduce(DataFrame.union, repeated)
 

@@ -75,6 +75,15 @@ def test_pipeline_stages(spark, docs, scratch):
     assert corpus_pipeline.accept_quality(spark, docs, scratch).columns == docs.columns
 
 
+def test_pipeline_decides_by_row_where_ids_are_missing_or_repeated(spark, scratch):
+    # Made-up documents: copies without an id, with one id, and a different text under that id.
+    text, other = (" ".join(f"{side}{k}" for k in range(40)) for side in "ab")
+    rows = [(None, text), (None, text), (7, text), (7, text), (7, other), (None, "alone without an id"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, [docs.collect()[k] for k in (3, 4, 5, 6)]))
+
+
 def test_jobs_read_null_texts(spark, scratch):
     spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
     assert {(r.n_lines, r.n_dropped) for r in jobs.deduplicated_lines(spark, scratch).collect()} == {(1, 0)}

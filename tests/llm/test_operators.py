@@ -85,15 +85,34 @@ def test_repeats_equal_brute_force():
 
 def test_lines_stay_in_their_first_document(spark):
     chance = random.Random(2)
-    lines = ["short", "", *(f"  Line Number {k}é \t" for k in range(12))]
+    lines = ["short", "", *(f"  Line Number {k}é \t" for k in range(12)), *(f"line NUMBER {k}é" for k in range(6))]
     texts = ["\n".join(chance.choice(lines) for _ in range(chance.randrange(1, 9))) for _ in range(60)]
     first: dict[str, int] = {}
     for k, text in enumerate(texts):
         for line in text.split("\n"):
-            first.setdefault(line.strip(), k)
-    wanted = ["\n".join(x for x in t.split("\n") if len(x.strip()) < 10 or first[x.strip()] == k) for k, t in enumerate(texts)]
+            first.setdefault(line.strip().lower(), k)
+    wanted = []
+    for k, text in enumerate(texts):
+        held = text.split("\n")
+        kept = [x for x in held if len(x.strip()) < 10 or first[x.strip().lower()] == k]
+        wanted.append(("\n".join(kept), len(held), len(held) - len(kept)))
     got = line_dedup.drop_repeated_lines(table(spark, texts), batches=5, fanout=2)
-    assert [r.text for r in got.orderBy("doc_id").collect()] == wanted
+    assert [(r.text, r.n_lines, r.n_dropped) for r in got.orderBy("doc_id").collect()] == wanted
+
+
+def test_runs_of_lines_merge_without_a_shuffle(spark):
+    def run(start):
+        rows = spark.range(start, start + 5000).select(F.xxhash64("id").alias("hash_a"), F.xxhash64("id", "id").alias("hash_b"), F.col("id").alias("first"))
+        return line_dedup._sorted_run(rows.repartition("hash_a", "hash_b"))
+
+    merged = line_dedup._merged(run(0), run(5000))
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    compact = line_dedup._sorted_run(merged).withColumn("file", F.input_file_name())
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = compact.select("file", F.pmod(F.hash("hash_a", "hash_b"), F.lit(buckets)).alias("bucket")).distinct().collect()
+    assert compact.count() == 10_000
+    assert len(placed) == len({r.file for r in placed}) == len({r.bucket for r in placed}) == buckets
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
 
 
 @pytest.mark.parametrize("crowd", [ngram_join.CROWD, 1])
