@@ -69,7 +69,9 @@ def repetition_rules(
     repeat_words: int = 5,
     least_words: int = 10,
     most_covered_percent: int = 20,
-    most_longest_words: int = 100,
+    phrase_words: int = 3,
+    most_phrases_percent: int = 30,
+    most_longest_words: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -79,9 +81,12 @@ def repetition_rules(
     ``n_symbols`` the characters ``#*$%&|<>`` and ``n_dup_lines`` the lines with a word that
     equal an earlier line. ``n_repeat_words`` counts words in repeated runs of at least
     ``repeat_words`` words, first occurrence included, and ``longest_repeat`` the words of the
-    longest one. A document fails the base rules with fewer than ``least_words`` words or more
-    than ``most_covered_percent`` of them repeated; it is kept if it passes them and no
-    repeated run is longer than ``most_longest_words``. Null and empty texts have no words and fail.
+    longest one; ``n_phrase_words`` counts words in repeated runs of at least ``phrase_words``.
+    A document fails the base rules with fewer than ``least_words`` words or more than
+    ``most_covered_percent`` of them repeated. It is kept if it passes them, repeated phrases cover at
+    most ``most_phrases_percent`` of its words, which finds short refrains, and no repeated run is longer
+    than ``most_longest_words``, which finds a passage copied within a long text. In good texts phrases
+    covered up to 20 percent and the longest run had 13 words. Null and empty texts have no words and fail.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,20 +102,23 @@ def repetition_rules(
                 rows.append((len(found), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines))))
             counts = np.array(rows, np.int64).T
             longest = longest_repeats(np.array(words, np.int64), np.repeat(ends, counts[0]).astype(np.int64))
+            phrases = np.append(0, np.cumsum(covered(longest, phrase_words)))
             longest[longest < repeat_words] = 0
             bounds = np.append(0, ends)
             repeated = np.append(0, np.cumsum(covered(longest, repeat_words)))
             most = [int(longest[a:b].max(initial=0)) for a, b in zip(bounds, bounds[1:], strict=False)]
-            columns = [*counts, repeated[bounds[1:]] - repeated[bounds[:-1]], np.array(most)]
+            inside = [sums[bounds[1:]] - sums[bounds[:-1]] for sums in (repeated, phrases)]
+            columns = [*counts, inside[0], np.array(most), inside[1]]
             yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns)], names=names)
 
-    counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
+    counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat", "n_phrase_words"]
     names = [id_col, *counted]
     source = texts(df, id_col, text_col)
     rows = source.mapInArrow(measured, f"`{id_col}` {field_type(source, 'id')}, " + ", ".join(f"{c} bigint" for c in counted))
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_covered_percent * F.col("n_words")
     )
-    return rows.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("longest_repeat") <= most_longest_words)
+    repeats_little = (100 * F.col("n_phrase_words") <= most_phrases_percent * F.col("n_words")) & (
+        F.col("longest_repeat") <= most_longest_words
     )
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & repeats_little)

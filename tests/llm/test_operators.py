@@ -83,6 +83,23 @@ def test_repeats_equal_brute_force():
         assert repetition.longest_repeats(text, np.full(n, n)).tolist() == wanted
 
 
+def test_refrains_and_copied_passages_fail_beyond_the_base_rules(spark):
+    plain = [f"w{k}" for k in range(1000)]
+    refrain = " ".join(f"buy it now {k}" for k in range(30))  # three words again and again, never five
+    copied = " ".join(plain + plain[100:160])  # 60 words twice in a text of 1,060
+    texts = [" ".join(plain), refrain, copied, " ".join(plain + plain[100:140]), "a b c d e f " * 9, "too short", "x #1 $\nx #1 $\n\n" + " ".join(plain)]
+    rows = repetition.repetition_rules(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [
+        (False, True), (False, False), (False, False), (False, True), (True, False), (True, False), (False, True)
+    ]
+    for row, text in zip(rows, texts, strict=True):
+        held = text.split()
+        runs = Counter(tuple(held[k : k + 5]) for k in range(len(held) - 4))
+        repeated = {k + n for k in range(len(held) - 4) if runs[tuple(held[k : k + 5])] > 1 for n in range(5)}
+        assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(held), sum(map(len, held)), len(repeated))
+    assert (rows[-1].n_symbols, rows[-1].n_dup_lines) == (4, 1)
+
+
 def test_lines_stay_in_their_first_document(spark):
     chance = random.Random(2)
     lines = ["short", "", *(f"  Line Number {k}é \t" for k in range(12)), *(f"line NUMBER {k}é" for k in range(6))]
