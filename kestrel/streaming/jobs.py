@@ -8,18 +8,25 @@ stopped and is started again on the same ``state_dir`` neither loses nor double-
 After each batch the keys it changed are appended, with their new values and the batch's
 number, to ``<state_dir>/updates`` for consumers. A batch repeated after a stop appends the same
 values again. The result table is read from the state itself, so it does not depend on that
-folder and costs its keys, not the stream's history.
+folder and costs its keys, not the stream's history. The item pair table, which can be many times
+larger than its input, is kept in files instead (``item_similarity``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import uuid
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions.measures import MISSING_READING, tenths_celsius_to_fahrenheit
 from kestrel.functions.text import ascii_only, has_ascii, word_tokens
-from kestrel.operators.fs import is_file, make_dirs, path_exists
+from kestrel.operators.fs import glob_paths, is_file, make_dirs, path_exists, remove_dir
 from kestrel.operators.similarity import cosine
 from kestrel.session import fresh_work_dir
 from kestrel.sources.rating_lines import good_ratings, parse_rating_lines, rejected_lines
@@ -158,36 +165,106 @@ def rating_lines_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- item similarity ------------------------------------------------------------------
 
-# A user's ratings are dealt into this many blocks, and each pair of blocks is joined by a task of its own.
-USER_BLOCKS = 2
+# Users are kept in this many groups, each one row of Spark's keyed state.
+USER_GROUPS = 512
+
+# A task forms about this many co-ratings at a time, which bounds its memory.
+PAIRS_AT_ONCE = 1_000_000
+
+RATING = np.dtype([("user_id", np.int64), ("item_id", np.int64), ("rating", np.float64)])
+PAIR_SUMS = "item_a bigint, item_b bigint, support bigint, sxy double, sxx double, syy double"
 
 
 def item_similarity(spark: SparkSession, source: str, state_dir: str | None = None, **opts) -> DataFrame:
     """Keep the co-rating cosine pair table current as ratings arrive.
 
-    The stream of ratings is joined to itself by user. Spark keeps the rows seen so far by
-    user, so a batch meets only the earlier rows of its own users. The pairs it finds land in a
-    file sink, and a second stream over that sink keeps the sums of every item pair. The cost
-    of a batch follows its rows and the pairs they form, not the size of the state.
+    Spark's keyed state holds the ratings seen so far by groups of users, so a batch meets only
+    the earlier rows of its own users' groups. The sums of the co-ratings it adds land in a file
+    sink, and a second stream over that sink adds them to the pair table, which is written anew
+    after each of its batches to ``<state_dir>/pairs``.
     """
     state_dir = state_dir or fresh_work_dir(spark, "stream_item_similarity")
-    rows = file_stream(spark, source, "ratings", **opts).filter(F.col("rating").isNotNull())
-    own = F.pmod(F.xxhash64("item_id"), F.lit(USER_BLOCKS))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(USER_BLOCKS - 1).cast("long")))
-    a = rows.select(F.col("user_id").alias("user_a"), F.col("item_id").alias("item_a"), F.col("rating").alias("x"), own.alias("block_a"), every.alias("other_a"))
-    b = rows.select(F.col("user_id").alias("user_b"), F.col("item_id").alias("item_b"), F.col("rating").alias("y"), own.alias("block_b"), every.alias("other_b"))
-    meet = "user_a = user_b AND block_a = other_b AND other_a = block_b AND item_a < item_b"
-    pairs = a.join(b, F.expr(meet)).select("item_a", "item_b", "x", "y")
-    append_to_files(pairs, f"{state_dir}/co_ratings", f"{state_dir}/co_ratings_checkpoint")
-    found = spark.readStream.schema(pairs.schema).parquet(f"{state_dir}/co_ratings")
-    sums = [F.count(F.lit(1)).alias("support"), *[F.sum(F.col(p) * F.col(q)).alias(f"s{p}{q}") for p, q in ("xy", "xx", "yy")]]
-    state = "support: bigint, sxy: double, sxx: double, syy: double"
-    table = running_aggregate(found, ["item_a", "item_b"], sums, state, state_dir)
+    rows = file_stream(spark, source, "ratings", **opts).select("user_id", "item_id", "rating")
+    for column in rows.columns:
+        rows = rows.filter(F.col(column).isNotNull())
+    rows = rows.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)))
+    met = rows.groupBy("users").applyInPandasWithState(
+        _with_earlier_rows, "new binary, earlier binary", "ratings binary", "append", GroupStateTimeout.NoTimeout
+    )
+    added = met.mapInArrow(_added_co_ratings, PAIR_SUMS)
+    append_to_files(added, f"{state_dir}/co_ratings", f"{state_dir}/co_ratings_checkpoint")
+    found = spark.readStream.schema(added.schema).parquet(f"{state_dir}/co_ratings")
+    table = _summed_table(found, ["item_a", "item_b"], f"{state_dir}/pairs", f"{state_dir}/checkpoint")
     return table.select(
         "item_a", "item_b", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "support"
     )
 
 
+def _with_earlier_rows(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One row with the new and the earlier ratings of some users, each packed as bytes."""
+    new = pd.concat(batches)[list(RATING.names)].to_records(index=False).astype(RATING).tobytes()
+    earlier = state.get[0] if state.exists else b""
+    state.update((earlier + new,))
+    yield pd.DataFrame({"new": [new], "earlier": [earlier]})
+
+
+def _added_co_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums, by item pair, of the co-ratings that new rows form with each other and with earlier rows."""
+    for packed in (row for batch in batches for row in batch.to_pylist()):
+        new, old = (pd.DataFrame(np.frombuffer(packed[name], RATING)).sort_values("user_id") for name in ("new", "earlier"))
+        user, held = new["user_id"].to_numpy(), old["user_id"].to_numpy()
+        # New rows meet the later ones of their user, then all the earlier ones.
+        yield from _pair_sums(new, new, np.arange(len(new)) + 1, np.searchsorted(user, user, "right"))
+        yield from _pair_sums(new, old, np.searchsorted(held, user), np.searchsorted(held, user, "right"))
+
+
+def _pair_sums(left: pd.DataFrame, right: pd.DataFrame, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums by item pair where row k of ``left`` meets the rows ``start[k]`` to ``end[k]`` of ``right``."""
+    sizes = end - start
+    chunk = np.cumsum(sizes) // PAIRS_AT_ONCE
+    for rows in np.split(np.arange(len(left)), np.flatnonzero(np.diff(chunk)) + 1):
+        k = np.repeat(rows, sizes[rows])
+        before = np.cumsum(sizes[rows]) - sizes[rows]
+        j = np.arange(len(k)) + np.repeat(start[rows] - before, sizes[rows])
+        item, other = left["item_id"].to_numpy()[k], right["item_id"].to_numpy()[j]
+        rating, other_rating = left["rating"].to_numpy()[k], right["rating"].to_numpy()[j]
+        x, y = np.where(item < other, (rating, other_rating), (other_rating, rating))
+        pairs = pd.DataFrame({
+            "item_a": np.minimum(item, other), "item_b": np.maximum(item, other), "support": 1, "sxy": x * y, "sxx": x * x, "syy": y * y,
+        })
+        sums = pairs[item != other].groupby(["item_a", "item_b"], as_index=False, sort=False).sum()
+        yield pa.RecordBatch.from_pandas(sums, preserve_index=False)
+
+
+def _summed_table(added: DataFrame, keys: list[str], path: str, checkpoint: str) -> DataFrame:
+    """Add up a stream of sums by key; returns the current table.
+
+    Each batch writes the whole table to a folder of its own, named by the batch's number. A
+    batch repeated after a stop starts again from the table before it, so nothing counts twice.
+    The two newest tables are kept; of older ones, those that this run wrote are removed.
+    """
+    spark = added.sparkSession
+    sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
+    written = []
+
+    def newest(before: float = math.inf) -> DataFrame:
+        done = [folder.rsplit("/", 1)[0] for folder in glob_paths(spark, f"{path}/*/_SUCCESS")]
+        numbers = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in done}
+        last = max((n for n in numbers if n < before), default=None)
+        return spark.createDataFrame([], added.schema) if last is None else spark.read.schema(added.schema).parquet(numbers[last])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/{batch_id}-{uuid.uuid4().hex}"
+        newest(batch_id).unionByName(batch).groupBy(*keys).agg(*sums).write.parquet(folder)
+        written.append(folder)
+        if len(written) > 2:
+            remove_dir(spark, written.pop(0))
+
+    query = added.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    return newest()
+
+
 # --- daily counts with a watermark ----------------------------------------------------
 
 DAY_SECONDS = 86400
