@@ -2,13 +2,17 @@
 
 A space that follows a non-space character always begins a new piece in the split
 patterns of the byte-level and word-end tokenizers, so a text can be cut there and its
-parts encoded apart. Most parts are frequent words, whose ids are looked up; the rest go
-to the tokenizers library. The result equals encoding the whole text.
+parts encoded apart. Most parts are frequent words, whose ids are looked up. New parts are
+mostly words with other punctuation: both patterns take a run of letters, or of punctuation,
+as one piece, so these runs are looked up in turn, and new ones go straight to the library's
+model. All other parts go through the whole tokenizer. The result equals encoding the whole text.
 """
 
 from __future__ import annotations
 
+import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -19,19 +23,42 @@ from tokenizers import Tokenizer
 _SPACED = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 
+# Letters that stay one letter when normalised. Apostrophes are left out, as "'s" is a piece.
+_LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100), *range(0x400, 0x460)]) if c.isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[{re.escape(_MARKS)}]+|(?<=\S)\n(?=\S)")
+
 
 class _Slots(dict):
-    """Numbers parts as they are first seen. A text's first part is a 1-tuple: no space precedes it."""
+    """Numbers parts as they are first seen.
+
+    A text's first part is a 1-tuple, as no space precedes it; a text to encode whole is a 2-tuple.
+    """
 
     def __init__(self) -> None:
-        self.fresh: list[str] = []
+        self.fresh: list[str | tuple] = []
 
-    def __missing__(self, part: str | tuple[str]) -> int:
-        self.fresh.append(part[0] if isinstance(part, tuple) else " " + part)
+    def __missing__(self, part: str | tuple) -> int:
+        self.fresh.append(part)
         slot = self[part] = len(self)
         return slot
 
 
+class _Pieces(dict):
+    """The ids of runs of letters or punctuation, from the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.model, normal, split = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.forms = {
+            ord(c): "".join(piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(c) if normal else c))
+            for c in _LETTERS + _MARKS + " \n"
+        }
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self[piece] = tuple([token.id for token in self.model.tokenize(piece.translate(self.forms))])
+        return ids
+
+
 class CachedEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``.
 
@@ -47,9 +74,31 @@ class CachedEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.slots, self.chars = _Slots(), 0
+        self.slots, self.pieces, self.chars = _Slots(), _Pieces(self.tokenizer), 0
         self.bank, self.starts = array("I"), array("q", [0])
 
+    def _add_fresh(self) -> None:
+        """Put the ids of the parts seen for the first time into the bank."""
+        fresh, self.slots.fresh = self.slots.fresh, []
+        known, others = [], []
+        for part in fresh:
+            text = " " + part if isinstance(part, str) else part[0]
+            pieces = _PIECE.findall(text)
+            self.chars += len(text)
+            if len("".join(pieces)) == len(text) and (isinstance(part, str) or len(part) == 1):
+                known.append(pieces)
+            else:
+                known.append(None)
+                others.append(text)
+        coded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for pieces in known:
+            if pieces is None:
+                self.bank.extend(next(coded).ids)
+            else:
+                for piece in pieces:
+                    self.bank.extend(self.pieces[piece])
+            self.starts.append(len(self.bank))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
         if self.chars > self.cached_chars:
@@ -57,17 +106,13 @@ class CachedEncoder:
         slot_of, picks, bounds = self.slots.__getitem__, [], [0]
         for text in texts:
             if any(token in text for token in self.special):
-                parts = [text]
+                picks.append(slot_of((text, "whole")))
             else:
                 parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
-            picks.append(slot_of((parts[0],)))
-            picks.extend(map(slot_of, parts[1:]))
+                picks.append(slot_of((parts[0],)))
+                picks.extend(map(slot_of, parts[1:]))
             bounds.append(len(picks))
-        fresh, self.slots.fresh = self.slots.fresh, []
-        for coded in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False):
-            self.bank.extend(coded.ids)
-            self.starts.append(len(self.bank))
-        self.chars += sum(map(len, fresh))
+        self._add_fresh()
         starts = np.frombuffer(self.starts, np.int64)
         slots = np.array(picks, np.int64)
         first, sizes = starts[slots], starts[slots + 1] - starts[slots]
@@ -80,6 +125,8 @@ class CachedEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> CachedEncoder:
     """One encoder for each tokenizer file and Python worker."""
+    # Tasks already keep all cores busy; the library's own threads would only wait for them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachedEncoder(path)
 
 

@@ -26,6 +26,30 @@ def table(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_coded_piece_by_piece(name):
+    encoder = CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    plain = encoder.tokenizer
+    handed_on = []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            handed_on.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    draw = random.Random(4)
+    bits = ["Größe", "zorbling", "they", "'s", "'", "Ünï", "e\u0301", "\u0301", "İ", "ß", "Ж", "й", "ª", "µ", "×", "²", "7", "42", "_", ".", "$$$", "!?", "--",
+            " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\u00a0", "\u3000", "中文", "한", "\u1100\u1161", "🙂", "\x00", "\u200d", "<|", "|>"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(0, 14))) for _ in range(6000)]
+    ids, bounds = encoder.encode(texts)
+    for k, whole in enumerate(plain.encode_batch(texts, add_special_tokens=False)):
+        assert ids[bounds[k] : bounds[k + 1]].tolist() == whole.ids, texts[k]
+    handed_on.clear()
+    encoder.encode(["Ein zorblingen, (Größen) und Öfen.\nNeu: ***frumious***"])
+    assert handed_on == []
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_whole_encoding(name):
     encoder = CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
