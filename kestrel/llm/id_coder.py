@@ -20,7 +20,6 @@ BLOCK_IDS = 1 << 21
 MOST_LANES = 2048
 
 _SCALE = 20  # bits of an order-0 probability
-_UNIT = np.int64(1 << _SCALE)
 _TOTAL = np.uint64(_SCALE + 6)  # the mixing weights sum to 64
 _PAIRS = 1 << 18  # slots for the order-2 guesses
 _LOW32 = np.uint64(0xFFFFFFFF)
@@ -28,6 +27,10 @@ _WORD = np.uint64(32)
 _MAGIC = 0x31444954
 
 
+# A guess's next trust (0 to 3), by twice its present trust plus whether it was right.
+_NEXT_TRUST = np.array([0, 1, 0, 2, 1, 3, 1, 3], np.int32)
+
+
 class _Model:
     """The mixed prediction, learnt alike by writer and reader."""
 
@@ -36,62 +39,73 @@ class _Model:
             raise ValueError(f"ids must be below {1 << (_SCALE - 1)}")
         self.ids = ids
         self.counts = np.zeros(ids, np.int64)
-        self.guess = [np.zeros(ids, np.int64), np.zeros(_PAIRS, np.int64)]
-        self.trust = [np.zeros(ids, np.int64), np.zeros(_PAIRS, np.int64)]
+        # By order, four times the guessed id plus its trust.
+        self.guess = [np.zeros(ids, np.int32), np.zeros(_PAIRS, np.int32)]
         self.right = np.zeros((2, 8), np.int64)  # by order: wrong and right guesses at each trust
         self.seen: list[np.ndarray] = []
-        self.marks: list[list[np.ndarray]] = [[], []]
-        self.steps, self.before = 0, np.zeros(lanes, np.int64)
-        self.keys = [self.before, self.before]
+        self.marks: list[np.ndarray] = []
+        self.steps, self.before = 0, np.zeros(lanes, np.int32)
+        self.keys = [np.zeros(lanes, np.intp)] * 2
         self._refresh()
 
     def _refresh(self) -> None:
         """Take what was seen since the last call into the probabilities and weights."""
         if self.seen:
             self.counts += np.bincount(np.concatenate(self.seen), minlength=self.ids)
-            for order in (0, 1):
-                self.right[order] += np.bincount(np.concatenate(self.marks[order]), minlength=8)
-            self.seen, self.marks = [], [[], []]
+            marks = np.bincount(np.concatenate(self.marks), minlength=64).reshape(8, 8)
+            self.right += [marks.sum(0), marks.sum(1)]
+            self.seen, self.marks = [], []
         spare = (1 << _SCALE) - self.ids
-        self.share = 1 + self.counts * spare // max(1, int(self.counts.sum()))
-        self.share[0] += (1 << _SCALE) - int(self.share.sum())
-        self.below = np.cumsum(self.share) - self.share
-        self.id_at = np.repeat(np.arange(self.ids), self.share)
-        self.rate = self.right[:, 1::2] * 60 // (self.right[:, ::2] + self.right[:, 1::2] + 1)
+        share = 1 + self.counts * spare // max(1, int(self.counts.sum()))
+        share[0] += (1 << _SCALE) - int(share.sum())
+        self.share = share.astype(np.int32)
+        self.below = (np.cumsum(share) - share).astype(np.int32)
+        self.id_at = None
+        rate = self.right[:, 1::2] * 60 // (self.right[:, ::2] + self.right[:, 1::2] + 1)
+        # The weights of both guesses and of the frequencies, by four times the second trust plus the first.
+        two = np.repeat(rate[1] + 1, 4)
+        one = ((62 - two) * np.tile(rate[0], 4) >> 6) + 1
+        self.masses = [(one << _SCALE).astype(np.int32), (two << _SCALE).astype(np.int32), (64 - one - two).astype(np.int32)]
 
     def predict(self) -> None:
-        one, two = (guess[key] for guess, key in zip(self.guess, self.keys, strict=True))
-        self.trusted = [trust[key] for trust, key in zip(self.trust, self.keys, strict=True)]
-        weight_two = self.rate[1][self.trusted[1]] + 1
-        weight_one = ((62 - weight_two) * self.rate[0][self.trusted[0]] >> 6) + 1
-        self.one, self.two = one, two
-        self.mass_one, self.mass_two = weight_one << _SCALE, weight_two << _SCALE
-        self.weight = 64 - weight_one - weight_two
+        self.held = [guess.take(key) for guess, key in zip(self.guess, self.keys, strict=True)]
+        self.one, self.two = (held >> 2 for held in self.held)
+        self.trusted = [held & 3 for held in self.held]
+        trusts = (self.trusted[1] << 2 | self.trusted[0]).astype(np.intp)
+        self.mass_one, self.mass_two, self.weight = (mass.take(trusts) for mass in self.masses)
 
     def span(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids ``x`` begin in the mixed distribution, and their widths."""
-        start = self.weight * self.below[x] + self.mass_one * (self.one < x) + self.mass_two * (self.two < x)
-        width = self.weight * self.share[x] + self.mass_one * (self.one == x) + self.mass_two * (self.two == x)
+        at = x.astype(np.intp)
+        start = self.weight * self.below.take(at) + self.mass_one * (self.one < x) + self.mass_two * (self.two < x)
+        width = self.weight * self.share.take(at) + self.mass_one * (self.one == x) + self.mass_two * (self.two == x)
         return start, width
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """The ids whose spans hold the points ``at``."""
+        if self.id_at is None:
+            self.id_at = np.repeat(np.arange(self.ids, dtype=np.int32), self.share)
         start_one, width_one = self.span(self.one)
         start_two, width_two = self.span(self.two)
-        rest = at - self.mass_one * (at >= start_one + width_one) - self.mass_two * (at >= start_two + width_two)
-        in_one = (at >= start_one) & (at < start_one + width_one)
-        in_two = (at >= start_two) & (at < start_two + width_two)
-        rest[in_one | in_two] = 0
-        return np.where(in_one, self.one, np.where(in_two, self.two, self.id_at[rest // self.weight]))
+        past_one, past_two = at >= start_one + width_one, at >= start_two + width_two
+        rest = at - self.mass_one * past_one - self.mass_two * past_two
+        # Points within a guess's span may lead past the end here; they are replaced below.
+        x = self.id_at.take((rest / self.weight).astype(np.intp), mode="clip")
+        x = np.where((at >= start_two) & ~past_two, self.two, x)
+        return np.where((at >= start_one) & ~past_one, self.one, x)
 
     def learn(self, x: np.ndarray) -> None:
+        marks = []
         for order, guessed in enumerate((self.one, self.two)):
-            hit, trust, key = guessed == x, self.trusted[order], self.keys[order]
-            self.marks[order].append(2 * trust + hit)
-            self.trust[order][key] = np.where(hit, np.minimum(trust + 1, 3), trust >> 1)
-            self.guess[order][key] = np.where(trust > 1, guessed, x)
+            trust = self.trusted[order]
+            mark = (trust << 1) + (guessed == x)
+            kept = np.where(trust > 1, guessed, x) << 2
+            self.guess[order][self.keys[order]] = kept | _NEXT_TRUST.take(mark)
+            marks.append(mark)
+        self.marks.append(marks[1] << 3 | marks[0])
         self.seen.append(x)
-        self.keys = [x, (x * 40503 + self.before * 10007) & (_PAIRS - 1)]
+        # Products may overflow, which leaves their low bits right.
+        self.keys = [x.astype(np.intp), ((x * np.int32(40503) + self.before * np.int32(10007)) & np.int32(_PAIRS - 1)).astype(np.intp)]
         self.before = x
         self.steps += 1
         if self.steps & (self.steps - 1) == 0 or self.steps % 64 == 0:
@@ -104,29 +118,31 @@ def _narrow(low, span, start, width):
 
 
 def _shift(low, span):
-    """Make room where fewer than 32 bits are left: (low, span, lanes that move a word)."""
-    moves = span <= _LOW32
-    split = moves & ((low ^ (low + span)) > _LOW32)
-    span = np.where(split, (~low + np.uint64(1)) & _LOW32, span)
-    by = np.where(moves, _WORD, np.uint64(0))
-    return low << by, span << by, moves
+    """Make room, in place, where fewer than 32 bits are left; returns the lanes that move a word."""
+    moves = np.flatnonzero(span <= _LOW32)
+    lows, spans = low[moves], span[moves]
+    split = (lows ^ (lows + spans)) > _LOW32
+    span[moves] = np.where(split, (~lows + np.uint64(1)) & _LOW32, spans) << _WORD
+    low[moves] = lows << _WORD
+    return moves
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     """``ids`` (unsigned 32-bit) as one self-contained block."""
     lanes = int(np.clip(len(ids) // 256, 1, MOST_LANES))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[: len(ids)] = ids
     size = int(grid.max(initial=0)) + 1
     model = _Model(lanes, size)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    words, moved = np.zeros((steps + 2, lanes), np.uint32), np.ones((steps + 2, lanes), bool)
+    words, moved = np.zeros((steps + 2, lanes), np.uint32), np.zeros((steps + 2, lanes), bool)
+    moved[steps:] = True
     for step, x in enumerate(np.ascontiguousarray(grid.reshape(lanes, steps).T)):
         model.predict()
         low, span = _narrow(low, span, *model.span(x))
         words[step] = low >> _WORD
-        low, span, moved[step] = _shift(low, span)
+        moved[step, _shift(low, span)] = True
         model.learn(x)
     words[steps], words[steps + 1] = low >> _WORD, low & _LOW32
     check = zlib.crc32(ids.astype("<u4").tobytes())
@@ -150,16 +166,16 @@ def decode_block(block: bytes) -> np.ndarray:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     code = words[at] << _WORD | words[at + 1]
     at += 2
-    grid = np.zeros((steps, lanes), np.int64)
-    last = (np.int64(1) << np.int64(_TOTAL)) - 1
+    grid = np.zeros((steps, lanes), np.int32)
+    last = (np.uint64(1) << _TOTAL) - np.uint64(1)
     for step in range(steps):
         model.predict()
-        point = np.minimum(((code - low) // (span >> _TOTAL)).astype(np.int64), last)
+        point = np.minimum((code - low) // (span >> _TOTAL), last).astype(np.int32)
         x = grid[step] = model.find(point)
         low, span = _narrow(low, span, *model.span(x))
-        low, span, moves = _shift(low, span)
-        code = np.where(moves, code << _WORD | words[np.minimum(at, len(words) - 1)], code)
-        at += moves
+        moves = _shift(low, span)
+        code[moves] = code[moves] << _WORD | words[np.minimum(at[moves], len(words) - 1)]
+        at[moves] += 1
         model.learn(x)
     ids = grid.T.reshape(-1)[:count].astype("<u4")
     if zlib.crc32(ids.tobytes()) != check:

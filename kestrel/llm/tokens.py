@@ -1,11 +1,11 @@
 """Token ids of whole texts, with a cache of the ids of words.
 
-A space that follows a non-space character always begins a new piece in the split
-patterns of the byte-level and word-end tokenizers, so a text can be cut there and its
-parts encoded apart. Most parts are frequent words, whose ids are looked up. New parts are
-mostly words with other punctuation: both patterns take a run of letters, or of punctuation,
-as one piece, so these runs are looked up in turn, and new ones go straight to the library's
-model. All other parts go through the whole tokenizer. The result equals encoding the whole text.
+The split patterns of the byte-level and word-end tokenizers take a run of letters, or of
+punctuation, as one piece, with the space before it. Texts are cut into these pieces, most of
+which are frequent and looked up; new ones go straight to the library's model. What holds
+anything else, such as digits, apostrophes or more white space, is cut only at a space that
+follows a non-space character, which always begins a new piece, and goes through the whole
+tokenizer. The result equals encoding the whole text.
 """
 
 from __future__ import annotations
@@ -19,46 +19,29 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# A space after white space: such texts are cut only at the other spaces.
-_SPACED = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S) ")
-
-# Letters that stay one letter when normalised. Apostrophes are left out, as "'s" is a piece.
-_LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100), *range(0x400, 0x460)]) if c.isalpha())
+# Letters that stay one letter when normalised: Latin and Cyrillic.
+_LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x400, 0x460)]) if c.isalpha())
+# Without the apostrophe, as "'s" is a piece.
 _MARKS = string.punctuation.replace("'", "")
-_PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[{re.escape(_MARKS)}]+|(?<=\S)\n(?=\S)")
+_L, _M = _LETTERS, re.escape(_MARKS)
+_PIECE = re.compile(
+    rf" ?[{_L}]+(?![^ \n{_M}])| ?[{_M}]+(?![^ \n{_L}])|\n(?=[{_L}{_M}])|(?s:.+?)(?=(?<=\S) |\Z)"
+)
+_PLAIN = re.compile(rf" ?(?:[{_L}]+|[{_M}]+)|\n")
 
 
 class _Slots(dict):
-    """Numbers parts as they are first seen.
-
-    A text's first part is a 1-tuple, as no space precedes it; a text to encode whole is a 2-tuple.
-    """
+    """Numbers pieces as they are first seen. A text to encode whole is a 1-tuple."""
 
     def __init__(self) -> None:
-        self.fresh: list[str | tuple] = []
+        self.fresh: list[str | tuple[str]] = []
 
-    def __missing__(self, part: str | tuple) -> int:
-        self.fresh.append(part)
-        slot = self[part] = len(self)
+    def __missing__(self, piece: str | tuple[str]) -> int:
+        self.fresh.append(piece)
+        slot = self[piece] = len(self)
         return slot
 
 
-class _Pieces(dict):
-    """The ids of runs of letters or punctuation, from the tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.model, normal, split = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
-        self.forms = {
-            ord(c): "".join(piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(c) if normal else c))
-            for c in _LETTERS + _MARKS + " \n"
-        }
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = tuple([token.id for token in self.model.tokenize(piece.translate(self.forms))])
-        return ids
-
-
 class CachedEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``.
 
@@ -70,34 +53,33 @@ class CachedEncoder:
     def __init__(self, path: str, cached_chars: int = 6_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, normal, split = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # What the model is given for each character of a plain piece.
+        self.forms = {
+            ord(c): "".join(form for form, _ in split.pre_tokenize_str(normal.normalize_str(c) if normal else c))
+            for c in _LETTERS + _MARKS + " \n"
+        }
         self.cached_chars = cached_chars
         self._clear()
 
     def _clear(self) -> None:
-        self.slots, self.pieces, self.chars = _Slots(), _Pieces(self.tokenizer), 0
+        self.slots, self.chars = _Slots(), 0
         self.bank, self.starts = array("I"), array("q", [0])
 
     def _add_fresh(self) -> None:
-        """Put the ids of the parts seen for the first time into the bank."""
+        """Put the ids of the pieces seen for the first time into the bank."""
         fresh, self.slots.fresh = self.slots.fresh, []
-        known, others = [], []
-        for part in fresh:
-            text = " " + part if isinstance(part, str) else part[0]
-            pieces = _PIECE.findall(text)
-            self.chars += len(text)
-            if len("".join(pieces)) == len(text) and (isinstance(part, str) or len(part) == 1):
-                known.append(pieces)
-            else:
-                known.append(None)
-                others.append(text)
+        plain = [isinstance(piece, str) and _PLAIN.fullmatch(piece) is not None for piece in fresh]
+        texts = [piece if isinstance(piece, str) else piece[0] for piece in fresh]
+        others = [text for text, known in zip(texts, plain, strict=True) if not known]
         coded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for pieces in known:
-            if pieces is None:
-                self.bank.extend(next(coded).ids)
+        for text, known in zip(texts, plain, strict=True):
+            if known:
+                self.bank.extend([token.id for token in self.model.tokenize(text.translate(self.forms))])
             else:
-                for piece in pieces:
-                    self.bank.extend(self.pieces[piece])
+                self.bank.extend(next(coded).ids)
             self.starts.append(len(self.bank))
+        self.chars += sum(map(len, texts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
@@ -105,12 +87,8 @@ class CachedEncoder:
             self._clear()
         slot_of, picks, bounds = self.slots.__getitem__, [], [0]
         for text in texts:
-            if any(token in text for token in self.special):
-                picks.append(slot_of((text, "whole")))
-            else:
-                parts = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
-                picks.append(slot_of((parts[0],)))
-                picks.extend(map(slot_of, parts[1:]))
+            whole = any(token in text for token in self.special)
+            picks.extend(map(slot_of, [(text,)] if whole else _PIECE.findall(text)))
             bounds.append(len(picks))
         self._add_fresh()
         starts = np.frombuffer(self.starts, np.int64)

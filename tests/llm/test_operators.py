@@ -50,6 +50,15 @@ def test_new_words_are_coded_piece_by_piece(name):
     assert handed_on == []
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_with_other_punctuation_are_not_coded_again(name):
+    encoder = CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    encoder.encode(["By tree, by house."])
+    known = len(encoder.slots)
+    encoder.encode(["By house, by tree."])
+    assert len(encoder.slots) == known
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_whole_encoding(name):
     encoder = CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
