@@ -7,7 +7,8 @@ confidence, and the mixed probability drives a range coder. A block begins with
 model and carries a checksum, so it can be read alone.
 
 A block's ids are cut into runs, its lanes, that are coded in step with numpy: all lanes
-share the model and each has its own coder state.
+share the model and each has its own coder state. More lanes take less time per id; each adds
+about 12 bytes to its block.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 1 << 21
-MOST_LANES = 2048
+BLOCK_IDS = 1 << 22
+MOST_LANES = 8192
 
 _SCALE = 20  # bits of an order-0 probability
 _TOTAL = np.uint64(_SCALE + 6)  # the mixing weights sum to 64

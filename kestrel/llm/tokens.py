@@ -50,7 +50,7 @@ class CachedEncoder:
     ``cached_chars`` bounds the text held by the cache, which starts anew beyond it.
     """
 
-    def __init__(self, path: str, cached_chars: int = 6_000_000) -> None:
+    def __init__(self, path: str, cached_chars: int = 12_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, normal, split = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

@@ -12,7 +12,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kestrel.llm import chat, decontaminate, jobs, line_dedup, ngram_join, packing, pii, repetition
+from kestrel.llm import chat, decontaminate, id_coder, jobs, line_dedup, ngram_join, packing, pii, repetition
 from kestrel.llm.html_text import page_text
 from kestrel.llm.id_coder import decode_block, encode_block
 from kestrel.llm.tokens import CachedEncoder
@@ -80,6 +80,17 @@ def test_coded_blocks_round_trip(n, most, seed):
     assert (decode_block(encode_block(ids)) == ids).all()
 
 
+def test_many_ids_are_coded_in_each_step(monkeypatch):
+    steps = Counter()
+    learn = id_coder._Model.learn
+    monkeypatch.setattr(id_coder._Model, "learn", lambda model, x: steps.update([len(x)]) or learn(model, x))
+    ids = (np.random.default_rng(2).zipf(1.3, 1 << 21) % 50_257).astype(np.uint32)
+    block = encode_block(ids)
+    assert steps == {8192: 256}
+    assert (decode_block(block) == ids).all()
+    assert steps == {8192: 512}
+
+
 def test_damaged_blocks_are_refused():
     block = bytearray(encode_block(np.arange(5000, dtype=np.uint32) % 77))
     for broken in (block[:-4], block[:-7], b"", b"nonsense"):  # made up: cut short or foreign
